@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Outer whitespace as Python's str.strip() sees it: Unicode White_Space plus the
 # information separators U+001C-U+001F.
@@ -43,12 +44,12 @@ def _nfc_values(values: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _nfc(values: pa.Array) -> pa.Array:
     return _nfc_values(values.cast(pa.string()))
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(T.ArrayType(T.StringType()))
 def _nfc_array(values: pa.Array) -> pa.Array:
     if len(values) == 0:
         return values

@@ -36,8 +36,6 @@ from ..functions.text import (
 )
 from ..profile import INFO_FIELDS, Profile
 
-NODES = F.col("nodes")
-ELEMENTS = F.col("elements")
 HTML_SPACE = r"[ \t\n\r\f]+"
 
 
@@ -45,7 +43,7 @@ HTML_SPACE = r"[ \t\n\r\f]+"
 
 def node_slice(e: Column, which: str = "t") -> Column:
     lo, hi = e[f"{which}0"], e[f"{which}1"]
-    return F.slice(NODES, lo + 1, hi - lo)
+    return F.slice(F.col("nodes"), lo + 1, hi - lo)
 
 
 def raw_text(e: Column) -> Column:
@@ -78,7 +76,7 @@ def has_class(e: Column, cls: str) -> Column:
 
 def descendants(e: Column) -> Column:
     """Elements inside ``e``: a slice of the pre-order array."""
-    return F.slice(ELEMENTS, e["pos"] + 2, e["end_pos"] - e["pos"])
+    return F.slice(F.col("elements"), e["pos"] + 2, e["end_pos"] - e["pos"])
 
 
 def first(arr: Column) -> Column:
@@ -108,7 +106,7 @@ def labelled_pairs() -> Column:
     """strong (pass 1) and b (pass 2) labels with a next sibling, each with its
     tight text minus trailing ':' as key and the stripped sibling text as value
     (b also drops leading ':').  Sorted by (pass, pos)."""
-    cands = F.filter(ELEMENTS, lambda e: e["tag"].isin("strong", "b") & e["s0"].isNotNull())
+    cands = F.filter(F.col("elements"), lambda e: e["tag"].isin("strong", "b") & e["s0"].isNotNull())
 
     def pair(e):
         is_b = e["tag"] == "b"
@@ -126,7 +124,7 @@ def labelled_pairs() -> Column:
 
 def line_pairs() -> Column:
     """'Key: value' lines of every p and li element, in document order."""
-    blocks = F.filter(ELEMENTS, lambda e: e["tag"].isin("p", "li"))
+    blocks = F.filter(F.col("elements"), lambda e: e["tag"].isin("p", "li"))
 
     def lines_of(e):
         lines = F.split(F.array_join(node_slice(e), "\n"), LINE_BREAK)
@@ -176,7 +174,7 @@ def with_info(parsed: DataFrame, profile: Profile) -> DataFrame:
                  F.when(has_name, _empty(cand)).otherwise(from_lines.cast(f"array<{cand}>"))),
         lambda c: c["field"].isNotNull() & (c["value"] != ""),
     )
-    staged = staged.withColumn("_cands", F.when(ELEMENTS.isNotNull(), cands))
+    staged = staged.withColumn("_cands", F.when(F.col("elements").isNotNull(), cands))
     def field_value(name):
         match = first(F.filter("_cands", lambda c: c["field"] == name))
         return clean_spaces(F.coalesce(match["value"], F.lit("")))
@@ -197,9 +195,9 @@ def content_type(url: Column, type_hint: Column, profile: Profile) -> Column:
 
 def section_text(profile: Profile) -> Column:
     """Tight text of the first p after the first h3 naming the section keyword."""
-    h3 = first(F.filter(ELEMENTS, lambda e: (e["tag"] == "h3")
+    h3 = first(F.filter(F.col("elements"), lambda e: (e["tag"] == "h3")
                         & F.upper(raw_text(e)).contains(profile.section_keyword)))
-    after = F.slice(ELEMENTS, h3["pos"] + 2, F.size(ELEMENTS))
+    after = F.slice(F.col("elements"), h3["pos"] + 2, F.size(F.col("elements")))
     p = first(F.filter(after, lambda e: e["tag"] == "p"))
     return clean_spaces(F.coalesce(tight_text(p), F.lit("")))
 
@@ -207,7 +205,7 @@ def section_text(profile: Profile) -> Column:
 def image_candidates(profile: Profile) -> Column:
     """Absolute img src values that pass the decoration and path tests, in
     document order; the manifest-cover test and cleaning come later."""
-    srcs = F.transform(F.filter(ELEMENTS, lambda e: e["tag"] == "img"),
+    srcs = F.transform(F.filter(F.col("elements"), lambda e: e["tag"] == "img"),
                        lambda e: absolute_url(F.coalesce(attr(e, "src"), F.lit("")), profile.base_url))
     return F.filter(srcs, lambda s: (s != "")
                     & ~contains_any(F.lower(s), profile.image_skip_words)
@@ -221,7 +219,7 @@ def screenshots(cands: Column, cover: Column) -> Column:
 
 
 def _first_iframe_in(pred) -> Column:
-    scopes = F.filter(ELEMENTS, pred)
+    scopes = F.filter(F.col("elements"), pred)
     return first(F.flatten(F.transform(scopes, lambda s: F.filter(descendants(s), lambda e: e["tag"] == "iframe"))))
 
 
@@ -234,7 +232,7 @@ def embed_url(profile: Profile) -> Column:
         return _first_iframe_in(lambda e: has_class(e, cls))
 
     def by_src(word):
-        return first(F.filter(ELEMENTS, lambda e: (e["tag"] == "iframe")
+        return first(F.filter(F.col("elements"), lambda e: (e["tag"] == "iframe")
                               & F.coalesce(attr(e, "src").contains(word), F.lit(False))))
 
     rules = ([by_id(i) for i in profile.embed_ids] + [by_class(c) for c in profile.embed_classes]
@@ -263,7 +261,7 @@ def category_links(profile: Profile) -> Column:
     # reaches past it (pre-order intervals are nested or disjoint).
     init = F.struct(F.lit(-1).alias("reach"), _empty("int").alias("ps"))
     walk = F.aggregate(
-        ELEMENTS, init,
+        F.col("elements"), init,
         lambda acc, e: F.struct(
             F.when(_in_category_scope(e, profile), F.greatest(acc["reach"], e["end_pos"]))
             .otherwise(acc["reach"]).alias("reach"),
@@ -273,7 +271,7 @@ def category_links(profile: Profile) -> Column:
     )
 
     def texts_of(p_pos):
-        p = F.get(ELEMENTS, p_pos)
+        p = F.get(F.col("elements"), p_pos)
         anchors = F.filter(descendants(p), lambda a: (a["tag"] == "a") & has_attr(a, "href")
                            & contains_any(attr(a, "href"), profile.own_hosts))
         texts = F.transform(anchors, lambda a: clean_spaces(tight_text(a)))
@@ -285,11 +283,11 @@ def category_links(profile: Profile) -> Column:
 
 
 def first_h1() -> Column:
-    return first(F.filter(ELEMENTS, lambda e: e["tag"] == "h1"))
+    return first(F.filter(F.col("elements"), lambda e: e["tag"] == "h1"))
 
 
 def meta_content(prop: str) -> Column:
-    m = first(F.filter(ELEMENTS, lambda e: (e["tag"] == "meta") & (attr(e, "property") == prop)))
+    m = first(F.filter(F.col("elements"), lambda e: (e["tag"] == "meta") & (attr(e, "property") == prop)))
     return F.when(m.isNotNull(), F.coalesce(attr(m, "content"), F.lit("")))
 
 
@@ -304,12 +302,12 @@ def og_title(profile: Profile) -> Column:
 def date_element() -> Column:
     """datetime attribute, else tight text, of the first time element, span
     inside a '.date-time' element or '.post-date' element; NULL if none."""
-    direct = first(F.filter(ELEMENTS, lambda e: (e["tag"] == "time") | has_class(e, "post-date")))
+    direct = first(F.filter(F.col("elements"), lambda e: (e["tag"] == "time") | has_class(e, "post-date")))
     spans = first(F.flatten(F.transform(
-        F.filter(ELEMENTS, lambda e: has_class(e, "date-time")),
+        F.filter(F.col("elements"), lambda e: has_class(e, "date-time")),
         lambda s: F.filter(descendants(s), lambda e: e["tag"] == "span"))))
     pos = F.least(direct["pos"], spans["pos"])
-    e = F.get(ELEMENTS, pos)
+    e = F.get(F.col("elements"), pos)
     return F.when(e.isNotNull(), clean_spaces(F.coalesce(F.nullif(attr(e, "datetime"), F.lit("")), tight_text(e))))
 
 
@@ -329,7 +327,7 @@ def _candidate(a: Column, group: Column) -> Column:
 def container_candidates(profile: Profile) -> Column:
     """Tier 1: walk h3/h4/p/li inside the first link container, tracking the
     quality group set by headings."""
-    box = first(F.filter(ELEMENTS, lambda e: has_class(e, profile.link_container_class)))
+    box = first(F.filter(F.col("elements"), lambda e: has_class(e, profile.link_container_class)))
     blocks = F.filter(descendants(box), lambda e: e["tag"].isin("h3", "h4", "p", "li"))
     heading = profile.heading_pattern
     init = F.struct(F.lit("").alias("grp"), _empty(CANDIDATE).alias("out"))
@@ -369,13 +367,13 @@ def heading_candidates(profile: Profile) -> Column:
             .otherwise(acc["out"]).alias("out"),
         )
 
-    h3s = F.filter(ELEMENTS, lambda e: e["tag"] == "h3")
+    h3s = F.filter(F.col("elements"), lambda e: e["tag"] == "h3")
     return F.coalesce(F.aggregate(h3s, init, step)["out"], _empty(CANDIDATE))
 
 
 def allowlisted_candidates(profile: Profile) -> Column:
     """Tier 3: every a[href] whose raw href names an allowed file host."""
-    anchors = F.filter(ELEMENTS, lambda e: (e["tag"] == "a") & has_attr(e, "href")
+    anchors = F.filter(F.col("elements"), lambda e: (e["tag"] == "a") & has_attr(e, "href")
                        & contains_any(attr(e, "href"), profile.allowed_hosts))
     return F.coalesce(F.transform(anchors, lambda a: _candidate(a, F.lit(""))), _empty(CANDIDATE))
 

@@ -173,7 +173,7 @@ def heading_fill_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
 
 
 def link_filter_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
-    anchors = F.filter(X.ELEMENTS, lambda e: (e["tag"] == "a") & X.has_attr(e, "href"))
+    anchors = F.filter(F.col("elements"), lambda e: (e["tag"] == "a") & X.has_attr(e, "href"))
     urls = F.transform(anchors, lambda a: clean_url(X.attr(a, "href")))
     rows = once_per_page(parsed_pages(fetches).select("page_id", urls.alias("u")))
     return (rows.select("page_id", F.posexplode("u").alias("ordinal", "url"))

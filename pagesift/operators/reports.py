@@ -187,8 +187,8 @@ def refetch_changes(fetches: DataFrame) -> DataFrame:
     numbered = with_ordinal(bodies, ["url", "fetched_at", "page_id"], "k")
     prev = numbered.select(F.col("url").alias("p_url"), (F.col("k") + 1).alias("k"),
                            F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("n").alias("pn"))
-    paired = numbered.join(prev, "k", "left").where(F.col("p_url").isNull() | (F.col("p_url") == F.col("url")))
-    differs = (F.col("p_url").isNotNull()
+    paired = numbered.join(prev, "k", "left")
+    differs = ((F.col("p_url") == F.col("url"))
                & ((F.col("h1") != F.col("p1")) | (F.col("h2") != F.col("p2")) | (F.col("n") != F.col("pn"))))
     return (paired.groupBy("url").agg(F.count("*").alias("snapshots"), F.count_if(differs).alias("changed"))
             .where(F.col("snapshots") >= 2))
