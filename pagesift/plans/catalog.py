@@ -386,3 +386,100 @@ def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return A.late_arrivals(_t(spark, root, "page_fetches"))
+
+
+# -- end-to-end runs ------------------------------------------------------------------------
+# Each run writes into a fresh folder under the session's shared scratch folder
+# (spark.checkpoint.dir) and adopts the given chunk tables and ledger as the
+# state that earlier runs left.
+
+def _store(spark: SparkSession, root: str, purpose: str, with_ledger: bool = True):
+    from ..session import scratch_path
+    from .runs import ChunkStore
+    return ChunkStore(spark, scratch_path(spark, purpose),
+                      base_records=_t(spark, root, "chunk_records"), base_links=_t(spark, root, "chunk_links"),
+                      base_ledger=_t(spark, root, "done_ledger") if with_ledger else None)
+
+
+def detail_ingest_run(spark: SparkSession, root: str, profile: Profile = CATALOG,
+                      run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Resumable extraction run over the manifest; returns the run's counts."""
+    from .runs import detail_ingest
+    store = _store(spark, root, "ingest")
+    return detail_ingest(store, _t(spark, root, "work_items"), _t(spark, root, "page_fetches"), profile,
+                         run_ts_col(run_ts))
+
+
+def targeted_reprocess_run(spark: SparkSession, root: str, profile: Profile = CATALOG,
+                           run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Extraction run over the target list, ignoring the ledger."""
+    from .runs import targeted_reprocess as run_targets
+    store = _store(spark, root, "targets")
+    report, _ = run_targets(store, _t(spark, root, "rescrape_targets"), _t(spark, root, "page_fetches"),
+                            profile, run_ts_col(run_ts))
+    return report
+
+
+def chunk_merge_run(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidate all chunks into merged record and link tables."""
+    return _store(spark, root, "merge", with_ledger=False).consolidate()
+
+
+def catalog_publish_run(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Type, check and upsert merged chunk rows into a new published version."""
+    from .runs import publish
+    store = _store(spark, root, "publish", with_ledger=False)
+    store.consolidate()
+    merged_records, merged_links = store.merged()
+    _, _, report = publish(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"),
+                           merged_records, merged_links, f"{store.path}/published", run_ts_col(run_ts))
+    return report
+
+
+def resume_until_complete(spark: SparkSession, root: str, profile: Profile = CATALOG,
+                          run_ts: str = DEFAULT_RUN_TS, budget: int = 2000) -> DataFrame:
+    """Budget-limited runs repeated until no manifest item is pending."""
+    from .runs import resume_until_complete as resume
+    store = _store(spark, root, "resume")
+    return resume(store, _t(spark, root, "work_items"), _t(spark, root, "page_fetches"), profile,
+                  run_ts_col(run_ts), budget)
+
+
+def ingest_and_publish(spark: SparkSession, root: str, profile: Profile = CATALOG,
+                       run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Nightly job: extract pending pages, consolidate, publish; returns the
+    verification report of the new published tables."""
+    from .runs import detail_ingest, publish
+    store = _store(spark, root, "nightly")
+    detail_ingest(store, _t(spark, root, "work_items"), _t(spark, root, "page_fetches"), profile,
+                  run_ts_col(run_ts))
+    merged_records, merged_links = store.merged()
+    _, _, report = publish(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"),
+                           merged_records, merged_links, f"{store.path}/published", run_ts_col(run_ts))
+    return report
+
+
+def ledger_append(spark: SparkSession, root: str, profile: Profile = CATALOG,
+                  run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Run every pending item and return the ledger lines the run appended."""
+    from .runs import extraction_run
+    store = _store(spark, root, "ledger")
+    work = R.pending_work(_t(spark, root, "work_items"), store.ledger()).persist()
+    extraction_run(store, work, _t(spark, root, "page_fetches"), profile, run_ts_col(run_ts))
+    return work.select("item_pos", "id")
+
+
+def manifest_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Usable manifest items (href present after cleaning), fields as stored."""
+    from ..sources.chunks import validate_manifest
+    good, _ = validate_manifest(_t(spark, root, "work_items"))
+    return good
+
+
+def csv_chunk_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the chunk tables as chunk CSV files; report rows per chunk."""
+    from ..session import scratch_path
+    from ..sources.chunks import chunk_report, read_csv_chunks, write_csv_chunks
+    folder = scratch_path(spark, "csv")
+    write_csv_chunks(_t(spark, root, "chunk_records"), _t(spark, root, "chunk_links"), folder)
+    return chunk_report(read_csv_chunks(spark, folder, "records"), read_csv_chunks(spark, folder, "links"))
