@@ -483,3 +483,19 @@ def csv_chunk_sink(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_path(spark, "csv")
     write_csv_chunks(_t(spark, root, "chunk_records"), _t(spark, root, "chunk_links"), folder)
     return chunk_report(read_csv_chunks(spark, folder, "records"), read_csv_chunks(spark, folder, "links"))
+
+
+def page_stream_ingest(spark: SparkSession, root: str, profile: Profile = CATALOG,
+                       run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Read stored pages as a stream and emit each pending record id once;
+    returns everything emitted once the available pages are processed."""
+    from ..session import scratch_path
+    from ..streaming.pages import emitted_ids, start_page_stream
+    path = scratch_path(spark, "stream")
+    fetches = _t(spark, root, "page_fetches")
+    stream = (spark.readStream.schema(fetches.schema).option("maxFilesPerTrigger", 1)
+              .option("pathGlobFilter", "page_fetches*.parquet").parquet(root))
+    query = start_page_stream(stream.select("page_id", "url", "html"), _t(spark, root, "work_items"),
+                              _t(spark, root, "done_ledger"), path, profile, run_ts_col(run_ts))
+    query.awaitTermination()
+    return emitted_ids(spark, path)

@@ -286,3 +286,13 @@ WITH listed AS (SELECT DISTINCT {_slug('href')} AS id FROM work_items WHERE href
 SELECT r.id, (SELECT count(*) FROM catalog_links l WHERE l.movie_id = r.id) AS links_removed
 FROM catalog_records r WHERE r.id NOT IN (SELECT id FROM listed)
 """
+
+PAGE_STREAM_INGEST_SQL = f"""
+WITH pending AS ({PENDING_WORK_SQL}),
+hits AS (
+  SELECT DISTINCT p.id, f.page_id, f.url, f.html IS NULL AS failed
+  FROM page_fetches f JOIN (SELECT DISTINCT href, id FROM pending) p ON f.url = p.href)
+SELECT id, arg_min(page_id, page_id) AS page_id, arg_min(url, page_id) AS url,
+       CASE WHEN arg_min(failed, page_id) THEN 'fetch_failed' ELSE '' END AS detail_error
+FROM hits GROUP BY id
+"""
