@@ -36,7 +36,6 @@ from ..functions.text import (
 )
 from ..profile import INFO_FIELDS, Profile
 
-HTML_SPACE = r"[ \t\n\r\f]+"
 
 
 # -- element helpers --------------------------------------------------------
@@ -71,7 +70,7 @@ def has_attr(e: Column, name: str) -> Column:
 
 
 def has_class(e: Column, cls: str) -> Column:
-    return F.array_contains(F.split(F.coalesce(attr(e, "class"), F.lit("")), HTML_SPACE), cls)
+    return F.array_contains(e["classes"], cls)
 
 
 def descendants(e: Column) -> Column:
@@ -391,25 +390,32 @@ def link_accepted(url: Column, profile: Profile) -> Column:
 LINK = "struct<url:string,label:string,quality_group:string>"
 
 
-def chosen_links(t1: Column, t2: Column, t3: Column, profile: Profile) -> tuple[Column, Column]:
-    """(tier, links): the first tier with an accepted candidate, and its accepted
-    candidates with the first occurrence of each cleaned URL kept."""
-    def accepted(arr):
-        return F.filter(F.transform(arr, lambda c: F.struct(
-            clean_url(c["href"]).alias("url"), c["label"].alias("label"),
-            c["quality_group"].alias("quality_group"))),
-            lambda c: link_accepted(c["url"], profile))
+def accepted_links(cands: Column, profile: Profile) -> Column:
+    """Candidates whose cleaned URL passes the download-link test."""
+    return F.filter(F.transform(cands, lambda c: F.struct(
+        clean_url(c["href"]).alias("url"), c["label"].alias("label"),
+        c["quality_group"].alias("quality_group"))),
+        lambda c: link_accepted(c["url"], profile))
 
-    a1, a2, a3 = accepted(t1), accepted(t2), accepted(t3)
+
+def with_links(df: DataFrame, t1: Column, t2: Column, t3: Column, profile: Profile) -> DataFrame:
+    """Add ``link_tier`` (the first tier with an accepted candidate) and
+    ``links`` (its accepted candidates, first occurrence of each URL kept, as
+    finished link structs).  The accepted lists are staged as columns so each
+    is computed once."""
+    df = df.withColumns({"_a1": accepted_links(t1, profile), "_a2": accepted_links(t2, profile),
+                         "_a3": accepted_links(t3, profile)})
+    a1, a2, a3 = F.col("_a1"), F.col("_a2"), F.col("_a3")
     tier = (F.when(F.size(a1) > 0, F.lit(1)).when(F.size(a2) > 0, F.lit(2))
             .when(F.size(a3) > 0, F.lit(3)))
-    chosen = F.when(tier == 1, a1).when(tier == 2, a2).when(tier == 3, a3)
+    chosen = F.when(F.size(a1) > 0, a1).when(F.size(a2) > 0, a2).when(F.size(a3) > 0, a3)
     dedup = F.aggregate(
         chosen, _empty(LINK),
         lambda acc, c: F.when(F.exists(acc, lambda x: x["url"] == c["url"]), acc)
         .otherwise(F.concat(acc, F.array(c))),
     )
-    return tier, F.coalesce(dedup, _empty(LINK))
+    return (df.withColumns({"link_tier": tier, "links": link_rows(F.coalesce(dedup, _empty(LINK)))})
+            .drop("_a1", "_a2", "_a3"))
 
 
 def link_rows(links: Column) -> Column:
@@ -461,7 +467,6 @@ def page_facts(parsed: DataFrame, profile: Profile) -> DataFrame:
         "_t2": heading_candidates(profile),
         "_t3": allowlisted_candidates(profile),
     })
-    tier, links = chosen_links(F.col("_t1"), F.col("_t2"), F.col("_t3"), profile)
-    df = df.withColumns({"link_tier": tier, "links": link_rows(links)})
+    df = with_links(df, F.col("_t1"), F.col("_t2"), F.col("_t3"), profile)
     df = df.withColumn("quality", rolled_quality(F.col("quality"), F.col("links")))
     return df.drop("nodes", "elements", "_cands", "_t1", "_t2", "_t3")

@@ -10,7 +10,8 @@ batches, no per-row serialisation) and flattened into two arrays per page:
 ``elements``
     One struct per start tag in pre-order: ``pos`` (array index), ``end_pos``
     (pos of the last descendant), ``parent_pos``, ``tag``, ``attrs`` (first
-    value of each name; valueless attributes are ''), ``t0``/``t1`` (the slice
+    value of each name; valueless attributes are ''), ``classes`` (the class
+    attribute split on whitespace), ``t0``/``t1`` (the slice
     of ``nodes`` under the element) and ``s0``/``s1`` (the slice of ``nodes``
     under the element's next sibling node; NULL when it has none).
 
@@ -44,6 +45,7 @@ ELEMENT_TYPE = T.StructType([
     T.StructField("parent_pos", T.IntegerType(), True),
     T.StructField("tag", T.StringType(), False),
     T.StructField("attrs", T.MapType(T.StringType(), T.StringType()), False),
+    T.StructField("classes", T.ArrayType(T.StringType()), False),
     T.StructField("t0", T.IntegerType(), False),
     T.StructField("t1", T.IntegerType(), False),
     T.StructField("s0", T.IntegerType(), True),
@@ -56,6 +58,7 @@ _ARROW_ELEMENT = pa.struct([
     pa.field("parent_pos", pa.int32()),
     pa.field("tag", pa.string(), False),
     pa.field("attrs", pa.map_(pa.string(), pa.string()), False),
+    pa.field("classes", pa.list_(pa.string()), False),
     pa.field("t0", pa.int32(), False),
     pa.field("t1", pa.int32(), False),
     pa.field("s0", pa.int32()),
@@ -174,7 +177,8 @@ class _PageTree(HTMLParser):
                 s0, s1 = target[5], target[6]
             out.append({
                 "pos": pos, "end_pos": end_pos, "parent_pos": parent, "tag": tag,
-                "attrs": list(amap.items()), "t0": t0, "t1": t1, "s0": s0, "s1": s1,
+                "attrs": list(amap.items()), "classes": amap.get("class", "").split(),
+                "t0": t0, "t1": t1, "s0": s0, "s1": s1,
             })
         return out
 
@@ -238,4 +242,10 @@ def parse_pages(pages: DataFrame, normalize: bool = True) -> DataFrame:
     def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _parse_batches(batches, normalize, keep)
 
+    # Parsing is CPU-bound.  A small table stored as one row group arrives as
+    # a single partition; spread it over the cores first.  Large scans already
+    # have at least that many splits and are parsed where they are read.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)
     return pages.mapInArrow(mapper, schema)

@@ -187,9 +187,8 @@ def page_links(fetches: DataFrame, profile: Profile) -> DataFrame:
         X.container_candidates(profile).alias("_t1"),
         X.heading_candidates(profile).alias("_t2"),
         X.allowlisted_candidates(profile).alias("_t3"))
-    tier, links = X.chosen_links(F.col("_t1"), F.col("_t2"), F.col("_t3"), profile)
-    out = parsed.select("page_id", "url", tier.alias("link_tier"), X.link_rows(links).alias("links"))
-    return once_per_page(out)
+    out = X.with_links(parsed, F.col("_t1"), F.col("_t2"), F.col("_t3"), profile)
+    return once_per_page(out.select("page_id", "url", "link_tier", "links"))
 
 
 def link_tier_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
@@ -217,6 +216,6 @@ def quality_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
         X.container_candidates(profile).alias("_t1"),
         X.heading_candidates(profile).alias("_t2"),
         X.allowlisted_candidates(profile).alias("_t3"))
-    _, links = X.chosen_links(F.col("_t1"), F.col("_t2"), F.col("_t3"), profile)
-    out = staged.select("page_id", X.rolled_quality(F.col("quality"), X.link_rows(links)).alias("quality"))
+    linked = X.with_links(staged, F.col("_t1"), F.col("_t2"), F.col("_t3"), profile)
+    out = linked.select("page_id", X.rolled_quality(F.col("quality"), F.col("links")).alias("quality"))
     return once_per_page(out).select("page_id", clean_text("quality").alias("quality"))
