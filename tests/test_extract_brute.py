@@ -1,0 +1,94 @@
+"""Each per-page extraction query equals the plain-Python statement of its rule."""
+
+from __future__ import annotations
+
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+from pagesift.plans import catalog
+
+from .brute import Page, slug
+from .conftest import data_root
+
+FOLDERS = ("sf0.001", "odd")
+
+
+def _pages(folder):
+    t = pq.read_table(os.path.join(data_root(folder), "page_fetches.parquet"), columns=["page_id", "url", "html"])
+    seen = {}
+    for pid, url, html in zip(*[t.column(c).to_pylist() for c in ("page_id", "url", "html")]):
+        if html is not None:
+            seen[pid] = (url, html)
+    items = pq.read_table(os.path.join(data_root(folder), "work_items.parquet")).to_pylist()
+    first = {}
+    for it in sorted(items, key=lambda r: r["item_pos"]):
+        if it["href"] is not None and it["href"] not in first:
+            first[it["href"]] = it
+    return {pid: (url, Page(html), first.get(url, {})) for pid, (url, html) in seen.items()}
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def pages(request):
+    return request.param, _pages(request.param)
+
+
+def _by_page(df, col):
+    return {r["page_id"]: r[col] for r in df.collect()}
+
+
+def test_info_fields(spark, pages):
+    folder, pg = pages
+    got = {r["page_id"]: r.asDict() for r in catalog.info_fields(spark, data_root(folder)).collect()}
+    assert set(got) == set(pg)
+    for pid, (_, page, _) in pg.items():
+        info = page.info()
+        for f in ("movie_name", "release_year", "format", "size", "original_lang", "quality", "genres",
+                  "cast", "imdb_rating", "season", "episodes"):
+            assert got[pid][f] == info.get(f, ""), (pid, f)
+
+
+def test_content_type(spark, pages):
+    folder, pg = pages
+    got = _by_page(catalog.content_type(spark, data_root(folder)), "content_type")
+    for pid, (url, page, _) in pg.items():
+        info = page.info()
+        series = "season" in info or "episodes" in info or "season" in url.lower()
+        assert got[pid] == ("series" if series else "movie"), pid
+
+
+@pytest.mark.parametrize("query,rule", [
+    ("section_text", lambda url, p, m: p.synopsis()),
+    ("embed_url", lambda url, p, m: p.watch_online()),
+    ("category_links", lambda url, p, m: p.categories()),
+    ("title_fallback", lambda url, p, m: p.title(m.get("title"))),
+    ("cover_fallback", lambda url, p, m: p.cover(m.get("image"))),
+    ("date_fallback", lambda url, p, m: p.date(m.get("date"))),
+    ("image_list", lambda url, p, m: p.screenshots(m.get("image"))),
+    ("quality_rollup", lambda url, p, m: p.quality()),
+])
+def test_single_value_rules(spark, pages, query, rule):
+    folder, pg = pages
+    df = getattr(catalog, query)(spark, data_root(folder))
+    col = [c for c in df.columns if c != "page_id"][0]
+    got = _by_page(df, col)
+    assert set(got) == set(pg)
+    for pid, (url, page, m) in pg.items():
+        assert got[pid] == rule(url, page, m), (query, pid)
+
+
+def test_extract_links(spark, pages):
+    folder, pg = pages
+    rows = catalog.extract_links(spark, data_root(folder)).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r["page_id"], []).append(r)
+    for pid, (url, page, _) in pg.items():
+        want = page.links()
+        have = sorted(got.get(pid, []), key=lambda r: r["link_pos"])
+        assert [r["link_pos"] for r in have] == list(range(len(want))), pid
+        for r, w in zip(have, want):
+            assert r["movie_id"] == slug(url)
+            for k in ("quality_group", "resolution", "size", "label", "url"):
+                assert r[k] == w[k], (pid, k)
