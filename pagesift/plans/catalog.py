@@ -299,14 +299,31 @@ def chunk_health(spark: SparkSession, root: str) -> DataFrame:
 
 # -- published tables ---------------------------------------------------------------------
 
+def _new_version(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a new table version under the shared scratch folder,
+    mark it complete, and return it read back."""
+    from ..session import scratch_path
+    folder = scratch_path(spark, purpose)
+    df.write.mode("overwrite").parquet(f"{folder}/table")
+    spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").json(f"{folder}/_published")
+    return spark.read.parquet(f"{folder}/table")
+
+
 def upsert_records(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """New record table after upserting the merged chunk records; written as a
+    new version, refused when the source breaks the id key."""
     source = T.record_source(_t(spark, root, "chunk_records"))
-    return T.upsert_records(_t(spark, root, "catalog_records"), source, run_ts_col(run_ts))
+    if source.groupBy("id").count().where("count > 1").limit(1).count():
+        raise ValueError("source records break the id key; nothing was written")
+    new = T.upsert_records(_t(spark, root, "catalog_records"), source, run_ts_col(run_ts))
+    return _new_version(spark, new, "records")
 
 
 def upsert_links(spark: SparkSession, root: str) -> DataFrame:
+    """New link table after upserting the merged chunk links; existing ids
+    kept, new pairs numbered above them; written as a new version."""
     source = T.link_source(_t(spark, root, "chunk_links"))
-    return T.upsert_links(_t(spark, root, "catalog_links"), source)
+    return _new_version(spark, T.upsert_links(_t(spark, root, "catalog_links"), source), "links")
 
 
 def publish_change_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -315,8 +332,12 @@ def publish_change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    _, _, report = T.cascade_delete(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"),
-                                    _t(spark, root, "work_items"))
+    """Remove delisted records and their links; writes both tables as a new
+    version and returns (id, links_removed)."""
+    records, links, report = T.cascade_delete(_t(spark, root, "catalog_records"),
+                                              _t(spark, root, "catalog_links"), _t(spark, root, "work_items"))
+    _new_version(spark, records, "delisted-records")
+    _new_version(spark, links, "delisted-links")
     return report
 
 
@@ -333,9 +354,15 @@ def catalog_verify_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rescrape_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Published records whose last extraction failed, also written as a
+    target list (JSON Lines with href, title, image, date, page)."""
+    from ..session import scratch_path
+    from ..sources.chunks import write_target_list
     recs = _t(spark, root, "catalog_records")
-    return recs.where(F.col("detail_error").isNotNull()).select(
+    out = recs.where(F.col("detail_error").isNotNull()).select(
         "id", "href", F.col("page").cast("string").alias("page"), F.col("detail_error").alias("reason"))
+    write_target_list(out, scratch_path(spark, "targets"))
+    return out
 
 
 def stale_records(spark: SparkSession, root: str) -> DataFrame:
