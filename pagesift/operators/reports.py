@@ -109,6 +109,27 @@ def shared_link_urls(flat_links: DataFrame) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
+def records_without_links(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Successful records that own no link row: pages in which the link rules
+    found nothing.  Link owners are reduced to distinct ids before the join, so
+    a record with very many links costs one partial row per task."""
+    owners = links.select(F.col("movie_id").alias("id")).distinct()
+    ok = records.where(F.col("detail_error").isNull())
+    return ok.join(owners, "id", "left_anti").select(
+        "id", "href", F.coalesce("content_type", F.lit("unknown")).alias("content_type"))
+
+
+def links_per_record(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Distribution of download links per successful record: how many records
+    of each content type have n links (0 included)."""
+    per_record = links.groupBy(F.col("movie_id").alias("id")).agg(F.count("*").alias("n"))
+    ok = records.where(F.col("detail_error").isNull()).select(
+        "id", F.coalesce("content_type", F.lit("unknown")).alias("content_type"))
+    counted = ok.join(per_record, "id", "left").select(
+        "content_type", F.coalesce("n", F.lit(0).cast("long")).alias("links"))
+    return counted.groupBy("content_type", "links").agg(F.count("*").alias("records"))
+
+
 def chunk_health(flat_records: DataFrame, flat_links: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """Per chunk: record, link, failed and cut-short rows, and oversize flag."""
     any_null = F.lit(False)

@@ -9,6 +9,7 @@ the tables and call the operators, which do the work.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,7 +222,10 @@ def extract_records(spark: SparkSession, root: str, profile: Profile = CATALOG,
     """Flat records of pending items with a stored body."""
     fetches = _t(spark, root, "page_fetches")
     work = R.pending_work(_t(spark, root, "work_items"), _t(spark, root, "done_ledger"))
-    attached = R.attach_pages(work, fetches).where(F.col("status") == "ok")
+    # Kept: choosing the bodies and assembling the records both read it, and
+    # recomputing it would scan the html column again.
+    attached = (R.attach_pages(work, fetches).where(F.col("status") == "ok")
+                .persist(StorageLevel.MEMORY_AND_DISK))
     facts = R.extracted_pages(R.bodies_for(attached, fetches), profile)
     recs = R.ok_records(attached, facts, profile, run_ts_col(run_ts))
     return recs.select("item_pos", *T.RECORD_COLUMNS)
@@ -392,6 +396,16 @@ def resolution_counts(spark: SparkSession, root: str) -> DataFrame:
     return A.resolution_counts(_t(spark, root, "catalog_links"))
 
 
+def records_without_links(spark: SparkSession, root: str) -> DataFrame:
+    """Published successful records without any published link."""
+    return A.records_without_links(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"))
+
+
+def links_per_record(spark: SparkSession, root: str) -> DataFrame:
+    """Records per (content type, number of published links)."""
+    return A.links_per_record(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"))
+
+
 # -- manifest and fetch history -------------------------------------------------------------
 
 def slug_collisions(spark: SparkSession, root: str) -> DataFrame:

@@ -296,3 +296,18 @@ SELECT id, arg_min(page_id, page_id) AS page_id, arg_min(url, page_id) AS url,
        CASE WHEN arg_min(failed, page_id) THEN 'fetch_failed' ELSE '' END AS detail_error
 FROM hits GROUP BY id
 """
+
+RECORDS_WITHOUT_LINKS_SQL = """
+SELECT r.id, r.href, coalesce(r.content_type, 'unknown') AS content_type
+FROM catalog_records r
+WHERE r.detail_error IS NULL
+  AND NOT EXISTS (SELECT 1 FROM catalog_links l WHERE l.movie_id = r.id)
+"""
+
+LINKS_PER_RECORD_SQL = """
+SELECT coalesce(r.content_type, 'unknown') AS content_type, coalesce(l.n, 0) AS links, count(*) AS records
+FROM catalog_records r
+LEFT JOIN (SELECT movie_id, count(*) AS n FROM catalog_links GROUP BY movie_id) l ON l.movie_id = r.id
+WHERE r.detail_error IS NULL
+GROUP BY 1, 2
+"""

@@ -13,15 +13,19 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder (``spark.checkpoint.dir``).
+    """The cluster's shared scratch folder (``spark.checkpoint.dir``, else the
+    folder given to ``SparkContext.setCheckpointDir``).
 
     Jobs write intermediate tables and cut lineage there, never in a
     machine-local temporary folder.  Raises when the setting is absent.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+    else:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
