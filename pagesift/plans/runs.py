@@ -21,7 +21,7 @@ from ..operators import reports as A
 from ..operators import tables as T
 from ..operators.ordinal import with_ordinal
 from ..profile import Profile
-from ..sources.chunks import append_ledger, read_csv_chunks, write_csv_chunks
+from ..sources.chunks import LEDGER_SCHEMA, append_ledger, read_csv_chunks, write_csv_chunks
 
 
 @dataclass
@@ -53,7 +53,7 @@ class ChunkStore:
     def _stored(self, kind: str) -> DataFrame | None:
         if not self.committed_runs():
             return None
-        rows = read_csv_chunks(self.spark, f"{self.path}/chunks", kind)
+        rows = read_csv_chunks(self.spark, f"{self.path}/chunks", kind, ("run",))
         return rows.join(F.broadcast(self._committed()), "run", "left_semi").drop("run")
 
     def records(self) -> DataFrame:
@@ -80,9 +80,9 @@ class ChunkStore:
         if self.base_ledger is not None:
             parts.append(self.base_ledger.select("id"))
         if self.committed_runs():
-            lines = self.spark.read.text(f"{self.path}/ledger")
+            lines = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.path}/ledger")
             lines = lines.join(F.broadcast(self._committed()), "run", "left_semi")
-            parts.append(lines.select(F.col("value").alias("id")))
+            parts.append(lines.select("id"))
         if not parts:
             return self.spark.createDataFrame([], "id string")
         out = parts[0]
@@ -149,7 +149,7 @@ def extraction_run(store: ChunkStore, work: DataFrame, fetches: DataFrame, profi
     append_ledger(recs.select("id"), f"{store.path}/ledger", run=str(run))
     store.commit(run)
     store.consolidate()
-    written = read_csv_chunks(spark, f"{store.path}/chunks", "records").where(F.col("run") == run)
+    written = read_csv_chunks(spark, f"{store.path}/chunks", "records", ("run",)).where(F.col("run") == run)
     report = _run_counts(written)
     return spark.createDataFrame(report.collect(), RUN_REPORT)
 
@@ -182,13 +182,18 @@ def resume_until_complete(store: ChunkStore, items: DataFrame, fetches: DataFram
     spark = store.spark
     rows = []
     run_no = 0
+    before = None
     while True:
         pending = R.pending_work(items, store.ledger())
-        if pending.limit(1).count() == 0:
+        left = pending.count()
+        if left == 0:
             break
+        if before is not None and left >= before:
+            raise RuntimeError("a run finished no pending item: its ids did not reach the ledger")
+        before = left
         run_no += 1
         report = extraction_run(store, pending, fetches, profile, run_ts, limit=budget).first()
-        written = read_csv_chunks(spark, f"{store.path}/chunks", "records").where(
+        written = read_csv_chunks(spark, f"{store.path}/chunks", "records", ("run",)).where(
             F.col("run") == store.committed_runs()[-1])
         failed = written.where(F.col("detail_error") == "fetch_failed").count()
         rows.append((run_no, report["pending"], report["ok"], failed))

@@ -74,8 +74,8 @@ def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str
     write_csv_chunks(recs, links, f"{path}/chunks", partition=("batch",), mode="overwrite")
     (emitted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{path}/emitted"))
-    (emitted.select(F.col("id").alias("value"), "batch").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(f"{path}/ledger"))
+    (emitted.select("id", "batch").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").json(f"{path}/ledger"))
     chosen.unpersist()
 
 

@@ -75,6 +75,18 @@ def test_budgeted_runs_equal_one_run(spark, scratch):
     assert a == b
 
 
+def test_ids_with_line_breaks_reach_the_ledger(spark, scratch):
+    # made-up manifest whose hrefs end in a line break, so their ids hold one
+    hrefs = ["https://catalog.example.com/y.html\n", "https://catalog.example.com/z/\n",
+             "https://catalog.example.com/w"]
+    it = items(spark, [(h, f"T{i}", None, None, str(i)) for i, h in enumerate(hrefs)])
+    f = fetches(spark, [("https://catalog.example.com/w", "<h1>W</h1>")])
+    store = ChunkStore(spark, os.path.join(scratch, "store"))
+    report = resume_until_complete(store, it, f, PROFILE, ts(), budget=2).orderBy("run_no").collect()
+    assert [(r["run_no"], r["handled"]) for r in report] == [(1, 2), (2, 1)]
+    assert sorted(r["id"] for r in store.ledger().collect()) == ["\n", "w", "y\n"]
+
+
 def test_publish_twice_is_stable(spark, scratch):
     it, f = _inputs(spark)
     store = ChunkStore(spark, os.path.join(scratch, "store"))
