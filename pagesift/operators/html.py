@@ -242,10 +242,19 @@ def parse_pages(pages: DataFrame, normalize: bool = True) -> DataFrame:
     def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _parse_batches(batches, normalize, keep)
 
-    # Parsing is CPU-bound.  A small table stored as one row group arrives as
-    # a single partition; spread it over the cores first.  Large scans already
-    # have at least that many splits and are parsed where they are read.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
     return pages.mapInArrow(mapper, schema)
+
+
+def spread_if_small(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cores when ``scan``, the plain table scan whose
+    partitioning it keeps, has fewer splits than there are cores.
+
+    Parsing is CPU-bound, and a small table stored as one row group arrives as
+    a single partition.  Large scans already have at least that many splits
+    and are parsed where they are read, without a shuffle.  Only a plain scan
+    (filters and projections) may be asked: counting the partitions of a plan
+    with an exchange would run that exchange."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

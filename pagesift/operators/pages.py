@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_text, clean_url, nfc_array, url_slug
 from ..profile import INFO_FIELDS, Profile
 from . import extract as X
-from .html import parse_pages
+from .html import parse_pages, spread_if_small
 
 
 def parsed_pages(fetches: DataFrame, normalize: bool = True) -> DataFrame:
     """Parse every fetched row with a body: page_id, url, nodes, elements."""
-    return parse_pages(fetches.where(F.col("html").isNotNull()).select("page_id", "url", "html"),
-                       normalize=normalize)
+    scan = fetches.where(F.col("html").isNotNull()).select("page_id", "url", "html")
+    return parse_pages(spread_if_small(scan, scan), normalize=normalize)
 
 
 def once_per_page(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_text, clean_url, iso_timestamp, pipe_join, split_list, url_slug
 from ..profile import INFO_FIELDS, Profile
 from . import extract as X
-from .html import parse_pages
+from .html import parse_pages, spread_if_small
 from .pages import final_cover, final_date, final_title, once_per_page
 from .tables import LINK_COLUMNS, RECORD_COLUMNS
 
@@ -72,13 +72,15 @@ def bodies_for(attached: DataFrame, fetches: DataFrame, broadcast_rows: int = BR
 
     When the chosen page set is at most ``broadcast_rows`` it is broadcast to
     the page scan, so bodies are filtered where they are read; otherwise both
-    sides are shuffled on page_id."""
+    sides are shuffled on page_id.  ``fetches`` must be a plain scan."""
     wanted = attached.where(F.col("page_id").isNotNull()).select("page_id").distinct()
     n = wanted.count()
+    scan = fetches.select("page_id", "url", "html")
     if n == 0:
-        return fetches.select("page_id", "url", "html").limit(0)
-    side = F.broadcast(wanted) if n <= broadcast_rows else wanted
-    return fetches.select("page_id", "url", "html").join(side, "page_id", "left_semi")
+        return scan.limit(0)
+    if n > broadcast_rows:
+        return scan.join(wanted, "page_id", "left_semi")
+    return spread_if_small(scan.join(F.broadcast(wanted), "page_id", "left_semi"), scan)
 
 
 # -- record assembly ---------------------------------------------------------------

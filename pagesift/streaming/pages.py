@@ -44,9 +44,13 @@ def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str
     # One row per pending url (an id is a function of its url), so a url
     # listed many times does not multiply the page rows it meets.
     targets = pending.select(F.col("href").alias("url"), "id").distinct()
-    rows = batch.select("page_id", "url", "html").dropDuplicates(["page_id"])
-    hits = rows.join(targets, "url").join(_emitted_before(spark, path, batch_id), "id", "left_anti")
-    first = F.min_by(F.struct("page_id", "url", F.col("html").isNull().alias("failed")), F.col("page_id"))
+    # Copies of one page_id are harmless here (the choice below is a minimum
+    # and each page is extracted once), so bodies are not shuffled to drop them.
+    rows = batch.select("page_id", "url", "html")
+    # Only a failure flag travels with the choice, not the body.
+    hits = (rows.select("page_id", "url", F.col("html").isNull().alias("failed"))
+            .join(targets, "url").join(_emitted_before(spark, path, batch_id), "id", "left_anti"))
+    first = F.min_by(F.struct("page_id", "url", "failed"), F.col("page_id"))
     chosen = hits.groupBy("id").agg(first.alias("f")).select("id", "f.page_id", "f.url", "f.failed")
     chosen = chosen.withColumn("batch", F.lit(batch_id)).persist()
     emitted = chosen.select("id", "page_id", "url",
@@ -56,8 +60,7 @@ def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str
     item = F.min_by(F.struct("item_pos", "title", "image", "date", "page"), F.col("item_pos"))
     fields = pending.groupBy("id").agg(item.alias("m")).select("id", "m.*")
     work = chosen.join(fields, "id").withColumnRenamed("url", "href")
-    bodies = rows.join(chosen.where(~F.col("failed")).select("page_id"), "page_id", "left_semi")
-    facts = R.extracted_pages(bodies, profile)
+    facts = R.extracted_pages(R.bodies_for(chosen.where(~F.col("failed")), rows), profile)
     ok = R.ok_records(work.where(~F.col("failed")).drop("failed", "batch"), facts, profile, run_ts)
     bad = R.error_records(work.where(F.col("failed")).drop("failed", "batch", "page_id"), run_ts)
     recs = ok.drop("page_id").unionByName(bad, allowMissingColumns=True)
