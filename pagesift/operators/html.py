@@ -52,6 +52,8 @@ ELEMENT_TYPE = T.StructType([
     T.StructField("s1", T.IntegerType(), True),
 ])
 
+ELEMENT_FIELDS = tuple(f.name for f in ELEMENT_TYPE.fields)
+
 _ARROW_ELEMENT = pa.struct([
     pa.field("pos", pa.int32(), False),
     pa.field("end_pos", pa.int32(), False),
@@ -164,24 +166,27 @@ class _PageTree(HTMLParser):
         self._flush()
         self._close_to(0)
 
-    def rows(self) -> list[dict]:
+    def element_tuples(self) -> list[tuple]:
+        """The page's elements as tuples in ``ELEMENT_FIELDS`` order."""
         out = []
-        for pos, end_pos, parent, tag, amap, t0, t1 in self.elements:
-            sib = self._sibling.get(pos)
+        sibling = self._sibling.get
+        elements = self.elements
+        for pos, end_pos, parent, tag, amap, t0, t1 in elements:
+            sib = sibling(pos)
             if sib is None:
                 s0 = s1 = None
             elif sib[0] == "node":
                 s0, s1 = sib[1], sib[1] + 1
             else:
-                target = self.elements[sib[1]]
+                target = elements[sib[1]]
                 s0, s1 = target[5], target[6]
-            out.append({
-                "pos": pos, "end_pos": end_pos, "parent_pos": parent, "tag": tag,
-                "attrs": list(amap.items()), "classes": amap.get("class", "").split(),
-                "t0": t0, "t1": t1, "s0": s0, "s1": s1,
-            })
+            out.append((pos, end_pos, parent, tag, list(amap.items()), amap.get("class", "").split(),
+                        t0, t1, s0, s1))
         return out
 
+    def rows(self) -> list[dict]:
+        return [dict(zip(ELEMENT_FIELDS, t)) for t in self.element_tuples()]
+
 
 def parse_html(html: str, normalize: bool = False) -> tuple[list[str], list[dict]]:
     """Parse one body into (nodes, elements); used by the Arrow batch mapper."""
@@ -191,30 +196,61 @@ def parse_html(html: str, normalize: bool = False) -> tuple[list[str], list[dict
     return tree.nodes, tree.rows()
 
 
+class _ElementColumns:
+    """The ``elements`` list column of one batch, gathered field by field so
+    that Arrow builds it without a Python object per element."""
+
+    def __init__(self) -> None:
+        self.fields: list[list] = [[] for _ in ELEMENT_FIELDS]
+        self.offsets = [0]
+        self.nulls: list[bool] = []
+
+    def add(self, tuples: list[tuple] | None) -> None:
+        if tuples is None:
+            self.offsets.append(self.offsets[-1])
+            self.nulls.append(True)
+            return
+        for column, values in zip(self.fields, zip(*tuples)):
+            column.extend(values)
+        self.offsets.append(self.offsets[-1] + len(tuples))
+        self.nulls.append(False)
+
+    def array(self) -> pa.Array:
+        children = [pa.array(values, type=field.type) for values, field in zip(self.fields, _ARROW_ELEMENT)]
+        structs = pa.StructArray.from_arrays(children, fields=list(_ARROW_ELEMENT))
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), structs,
+                                        mask=pa.array(self.nulls, pa.bool_()))
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch], normalize: bool,
                    keep: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bodies = batch.column("html").to_pylist()
-        nodes_out, elements_out, errors = [], [], []
+        nodes_out, errors = [], []
+        elements = _ElementColumns()
         for body in bodies:
             if body is None:
                 nodes_out.append(None)
-                elements_out.append(None)
+                elements.add(None)
                 errors.append(None)
                 continue
             try:
-                nodes, elements = parse_html(body, normalize)
-                nodes_out.append(nodes)
-                elements_out.append(elements)
-                errors.append(None)
+                tree = _PageTree(normalize)
+                tree.feed(body)
+                tree.finish()
+                tuples = tree.element_tuples()
             except Exception as exc:  # a body that cannot be parsed becomes a row
                 nodes_out.append(None)
-                elements_out.append(None)
+                elements.add(None)
                 errors.append(f"parse_error: {exc}")
+                continue
+            nodes_out.append(tree.nodes)
+            elements.add(tuples)
+            errors.append(None)
         arrays = [batch.column(name) for name in keep]
         arrays += [
             pa.array(nodes_out, type=pa.list_(pa.string())),
-            pa.array(elements_out, type=pa.list_(_ARROW_ELEMENT)),
+            elements.array(),
             pa.array(errors, type=pa.string()),
         ]
         yield pa.RecordBatch.from_arrays(arrays, names=keep + ["nodes", "elements", "parse_error"])
