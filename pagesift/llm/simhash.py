@@ -124,21 +124,21 @@ def links(prints: DataFrame, radius: int, tile_rows: int = 8192, most_tiles: int
     low = np.stack([counts[a:b].min(axis=0) for a, b in zip(from_, to)])
     high = np.stack([counts[a:b].max(axis=0) for a, b in zip(from_, to)])
     left, right = np.nonzero(np.triu(gaps(low, high, low, high) <= radius))
-    pairs = pd.DataFrame({"tile": np.concatenate([left, right[left != right]]),
-                          "a": np.concatenate([left, left[left != right]]),
-                          "b": np.concatenate([right, right[left != right]])})
+    pairs = spark.createDataFrame(pd.DataFrame({"a": left, "b": right}))
     spot = F.col("start") + F.pmod(F.xxhash64("fingerprint"), F.col("n"))
+    # One row for each tile, which tile_rows bounds; tiles are sent about whole.
     tiled = (placed.join(F.broadcast(spark.createDataFrame(cells)), "cell")
-             .select("fingerprint", F.floor(spot / tile_rows).alias("tile"))
-             .join(F.broadcast(spark.createDataFrame(pairs)), "tile"))
+             .groupBy(F.floor(spot / tile_rows).alias("tile")).agg(F.collect_list("fingerprint").alias("prints")))
+    both = (pairs.join(tiled.select(F.col("tile").alias("a"), F.col("prints").alias("left")), "a")
+            .join(tiled.select(F.col("tile").alias("b"), F.col("prints").alias("right")), "b").repartition("a", "b"))
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        prints, tile = rows["fingerprint"].to_numpy().view(np.uint64), rows["tile"].to_numpy()
-        a, b = prints[tile == key[0]], prints[tile == key[1]]
-        found = tile_links(a, b, radius) if len(a) and len(b) else (a[:0], a[:0])
-        return pd.DataFrame({"a": found[0].view(np.int64), "b": found[1].view(np.int64)})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch.column("left"), batch.column("right")):
+                found = tile_links(a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64), radius)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["a", "b"])
 
-    return tiled.groupBy("a", "b").applyInPandas(compare, "a long, b long")
+    return both.mapInArrow(compare, "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = components(links(distinct.select("fingerprint"), radius))
+    roots = components(stored(links(distinct.select("fingerprint"), radius), "fingerprint-links"))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
