@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
 from .words import U64, Words, as_long, grams, slices, split_words
 
 GRAM = 6  # words in an n-gram that windows are filed under
@@ -72,27 +71,25 @@ class FMIndex:
         return self.before[words] + self.tree.rank(words, low), self.before[words] + self.tree.rank(words, high)
 
 
-def first_holders(stretches: list[np.ndarray], docs: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each window of each stretch, the smallest of ``docs`` that holds it."""
-    sizes = np.array([len(s) for s in stretches])
-    _, number = np.unique(np.concatenate(stretches), return_inverse=True)
+def first_holders(words: np.ndarray, sizes: np.ndarray, docs: np.ndarray, window: int) -> np.ndarray:
+    """For each window of each stretch, the smallest of ``docs`` that holds it.
+    The stretches have ``sizes`` words each and stand in a row in ``words``."""
+    number, known = pd.factorize(words)
     starts = np.cumsum(sizes + 1) - sizes - 1
     text = np.zeros(int((sizes + 1).sum()), np.int64)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    text[np.arange(len(number)) + owner] = number + 1
+    text[np.arange(len(number)) + np.repeat(np.arange(len(sizes)), sizes)] = number + 1
     index = FMIndex(text, window)
     count = sizes - window + 1
     ends = np.repeat(starts + window - 1 - (np.cumsum(count) - count), count) + np.arange(count.sum())
     low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(text), np.int64)
-    for back in range(window):  # the statistics of all windows, one word longer each time
+    for back in range(window):  # the matches of all windows, one word longer each time
         low, high = index.extend(text[ends - back], low, high)
     holders = np.repeat(docs, sizes + 1)[index.order]
-    ranges, which = np.unique(low, return_inverse=True)
+    which, ranges = pd.factorize(low, sort=True)
     upto = np.zeros(len(ranges), np.int64)
     upto[which] = high
     edges = np.column_stack([ranges, upto]).ravel()
-    least = np.minimum.reduceat(np.append(holders, holders[-1:]), edges)[::2]
-    return np.split(least[which], np.cumsum(count)[:-1])
+    return np.minimum.reduceat(np.append(holders, holders[-1:]), edges)[::2][which]
 
 
 def filed(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,9 +106,10 @@ def filed(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return starts, smallest[starts], hashes
 
 
-def repeated_grams(docs: DataFrame, window: int, crowded: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_grams(docs: DataFrame, window: int, crowded: int, bits: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Two bit tables over slots of n-gram hashes: which slots hold an n-gram of
-    more than one text, and which hold one that occurs over ``crowded`` times.
+    more than one text, and which hold one that occurs over ``crowded`` times; and
+    how often the n-grams of more than one text occur.
 
     Their size is fixed.  In a very large collection more slots fill up, and more
     stretches are indexed than need be, but none is missed.
@@ -131,18 +129,19 @@ def repeated_grams(docs: DataFrame, window: int, crowded: int, bits: int) -> tup
     rows = (docs.mapInArrow(run, "key long, doc_id long").groupBy("key")
             .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
             .groupBy(F.expr(f"shiftright({spot}, 6)").alias("at"))
-            .agg(F.expr(f"bit_or({bit})").alias("shared"), F.expr(f"bit_or(if(n > {crowded}, {bit}, 0L))").alias("crowded")).toPandas())
+            .agg(F.expr(f"bit_or({bit})").alias("shared"), F.expr(f"bit_or(if(n > {crowded}, {bit}, 0L))").alias("crowded"),
+                 F.sum("n").alias("n")).toPandas())
     tables = np.zeros((2, 1 << bits - 6), np.int64)
     tables[:, rows["at"]] = rows[["shared", "crowded"]].to_numpy().T
-    return tables[0].view(np.uint8), tables[1].view(np.uint8)
+    return tables[0].view(np.uint8), tables[1].view(np.uint8), int(rows["n"].sum())
 
 
-def stretches(docs: DataFrame, window: int, crowded: int, bits: int) -> DataFrame:
-    """doc_id, key, first word and word hashes of each stretch of windows that may
-    repeat and are filed under one n-gram.  A window whose n-gram is crowded is a
+def stretches(docs: DataFrame, window: int, shared: np.ndarray, many: np.ndarray, bits: int) -> DataFrame:
+    """doc_id, key, first word and words of each stretch of windows that may repeat
+    and are filed under one n-gram.  A word is 32 bits of its hash: two windows that
+    differ in a word are taken for equal once in four billion.  A window whose n-gram is crowded is a
     stretch of its own, filed under all its words: a phrase that stands in many
     surroundings is thus spread over all shards."""
-    shared, many = repeated_grams(docs, window, crowded, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has = lambda table, slot: (table[slot >> U64(3)] >> (slot & U64(7)).astype(np.uint8) & 1).astype(bool)
@@ -164,24 +163,29 @@ def stretches(docs: DataFrame, window: int, crowded: int, bits: int) -> DataFram
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[row[first]]), as_long(keys[first]), pa.array(begin - words.first[row[first]]),
-                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), as_long(flat))], ["doc_id", "key", "first", "words"])
+                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array((flat >> U64(32)).astype(np.uint32).view(np.int32)))], ["doc_id", "key", "first", "words"])
 
-    return docs.mapInArrow(run, "doc_id long, key long, first long, words array<long>")
+    return docs.mapInArrow(run, "doc_id long, key long, first long, words array<int>")
 
 
 def repeats(docs: DataFrame, window: int = 13, crowded: int = 1000, bits: int = 26, shard_rows: int = 20000) -> DataFrame:
     """doc_id and ``starts``: where the windows of ``docs`` (doc_id, text) start
     whose words also stand in a text with a smaller doc_id."""
-    found = stretches(docs, window, crowded, bits).withColumn("same", F.xxhash64("words"))
-    distinct = stored(found.groupBy("key", "same", "words").agg(F.min("doc_id").alias("doc_id")), "stretches")
-    shards = 64 + distinct.count() // shard_rows
-
-    def index(rows: pd.DataFrame) -> pd.DataFrame:
-        holders = first_holders(rows["words"].tolist(), rows["doc_id"].to_numpy(), window)
-        return rows[["key", "same"]].assign(holders=holders)
-
-    held = (distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
-            .applyInPandas(index, "key long, same long, holders array<long>"))
+    shared, many, count = repeated_grams(docs, window, crowded, bits)
+    found = stretches(docs, window, shared, many, bits).withColumn("same", F.xxhash64("words"))
+    shards = 64 + count // shard_rows
+
+    def index(rows: pa.Table) -> pa.Table:
+        words = rows.column("words").combine_chunks()
+        sizes = words.value_lengths().to_numpy().astype(np.int64)
+        holders = first_holders(words.flatten().to_numpy(), sizes, rows.column("doc_id").to_numpy(), window)
+        at = np.concatenate([[0], np.cumsum(sizes - window + 1)])
+        return pa.table({"key": rows.column("key"), "same": rows.column("same"),
+                         "holders": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(holders))})
+
+    held = (found.groupBy("key", "same", "words").agg(F.min("doc_id").alias("doc_id"))
+            .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
+            .applyInArrow(index, "key long, same long, holders array<long>"))
     starts = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("first") + i)), lambda x: x.isNotNull())
     return (found.select("doc_id", "key", "first", "same").join(held, ["key", "same"])
             .select("doc_id", starts.alias("starts")).where(F.size("starts") > 0)
