@@ -112,7 +112,7 @@ def leaks(docs: DataFrame, items: DataFrame, edits: float = 0.2, least: int = 5)
     """doc_id, item_id, distance and last_word for each benchmark item that
     ``docs`` hold with at most ``edits`` of its words changed, added or missing.
 
-    Words are compared without case and punctuation.  An item with fewer than
+    ASCII case and punctuation don't count.  An item with fewer than
     ``least`` words is no evidence and never matches; null and empty texts
     match nothing.  Of several copies in one text the closest counts, then the
     first.  A repeated document row repeats its matches.

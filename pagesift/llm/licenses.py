@@ -111,8 +111,8 @@ def licensed(docs: DataFrame, templates: DataFrame | None = None, shingle: int =
     hold at least the share ``contained`` of a notice's word shingles.
 
     ``templates`` (license, text) are :data:`NOTICES` unless given; large sets are
-    searched in blocks of about ``block_chars`` characters.  Case and punctuation
-    don't count.  A notice with fewer than ``shingle`` words is never found; null
+    searched in blocks of about ``block_chars`` characters.  ASCII case and
+    punctuation don't count.  A notice with fewer than ``shingle`` words is never found; null
     and empty texts hold none.  A repeated row repeats its matches.
     """
     templates = (notices(docs.sparkSession) if templates is None else templates).where("license is not null and text is not null")

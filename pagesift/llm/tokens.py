@@ -71,7 +71,7 @@ class Encoder:
     """Ids by the tokenizer that ``definition`` (the text of its JSON file)
     describes, without special tokens."""
 
-    def __init__(self, definition: str, most_known: int = 600_000):
+    def __init__(self, definition: str, most_known: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
