@@ -168,10 +168,12 @@ ISO_DATETIME = (
 
 
 def parse_iso_timestamp(c: Column | str) -> Column:
-    """Instant written as ISO-8601 text; no offset means UTC (session zone);
-    '', NULL or unparsable text gives NULL."""
+    """Instant written as ISO-8601 text; no offset means UTC, whatever the
+    session's time zone; '', NULL or unparsable text gives NULL."""
     s = _col(c)
-    return F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp"))
+    full = F.regexp_replace(s, r"^(.{16})(?!:)", "$1:00")  # seconds may be missing
+    zoned = F.when(full.rlike(r"^.{19}.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(s.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
 def iso_timestamp(c: Column | str) -> Column:

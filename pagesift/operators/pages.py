@@ -64,7 +64,7 @@ def line_pair_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
     parsed = parsed_pages(fetches, normalize=False)
     named = F.exists(X.labelled_pairs(), lambda c: (X.field_of(c["key"], profile) == "movie_name")
                      & (c["value"] != ""))
-    rows = parsed.where(~named).select("page_id", X.line_pairs().alias("lines"))
+    rows = parsed.where(~F.coalesce(named, F.lit(False))).select("page_id", X.line_pairs().alias("lines"))
     return once_per_page(rows).select("page_id", F.inline("lines")).select("page_id", "pos", "line_no", "key", "value")
 
 

@@ -7,12 +7,12 @@ error row) plus its download-link rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, clean_url, iso_timestamp, pipe_join, split_list, url_slug
 from ..profile import INFO_FIELDS, Profile
+from ..session import stored
 from . import extract as X
 from .html import parse_pages, spread_if_small
 from .pages import final_cover, final_date, final_title, once_per_page
@@ -139,7 +139,7 @@ def error_records(items: DataFrame, run_ts: Column, code: Column | str = "fetch_
 
 def records_for(attached: DataFrame, fetches: DataFrame, profile: Profile, run_ts: Column) -> DataFrame:
     """One flat record per attached item, with its finished link structs."""
-    attached = attached.persist(StorageLevel.MEMORY_AND_DISK)
+    attached = stored(attached, "attached")
     facts = extracted_pages(bodies_for(attached, fetches), profile)
     ok = ok_records(attached.where(F.col("status") == "ok"), facts, profile, run_ts)
     failed = error_records(attached.where(F.col("status") != "ok").drop("status", "page_id"), run_ts)

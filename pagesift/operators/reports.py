@@ -199,18 +199,17 @@ def latest_page_per_url(fetches: DataFrame) -> DataFrame:
 
 def refetch_changes(fetches: DataFrame) -> DataFrame:
     """Per URL with two or more bodies: snapshots and how many consecutive
-    pairs differ.  Bodies are compared by a 128-bit digest pair; consecutive
+    pairs differ.  Bodies are compared by their SHA-256 digests; consecutive
     snapshots are found by a global ordinal, so a hot URL spreads over tasks."""
     bodies = (fetches.where(F.col("html").isNotNull())
               .select("page_id", "url", "fetched_at",
-                      F.xxhash64("html").alias("h1"), F.hash("html").alias("h2"), F.length("html").alias("n"))
+                      F.sha2("html", 256).alias("digest"))
               .dropDuplicates(["page_id"]))
     numbered = with_ordinal(bodies, ["url", "fetched_at", "page_id"], "k")
     prev = numbered.select(F.col("url").alias("p_url"), (F.col("k") + 1).alias("k"),
-                           F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("n").alias("pn"))
+                           F.col("digest").alias("p_digest"))
     paired = numbered.join(prev, "k", "left")
-    differs = ((F.col("p_url") == F.col("url"))
-               & ((F.col("h1") != F.col("p1")) | (F.col("h2") != F.col("p2")) | (F.col("n") != F.col("pn"))))
+    differs = (F.col("p_url") == F.col("url")) & (F.col("digest") != F.col("p_digest"))
     return (paired.groupBy("url").agg(F.count("*").alias("snapshots"), F.count_if(differs).alias("changed"))
             .where(F.col("snapshots") >= 2))
 

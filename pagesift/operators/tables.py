@@ -103,9 +103,17 @@ def record_source(flat_records: DataFrame) -> DataFrame:
     return typed_records(dedup_records(flat_records)).where(F.col("id") != "").drop("chunk", "seq")
 
 
+def unique_links(typed: DataFrame) -> DataFrame:
+    """The earliest row for each (movie_id, url): URLs that differ in padding
+    alone become equal when they are typed."""
+    first = F.min_by(F.struct(*typed.columns), F.struct("chunk", "seq", "link_pos"))
+    return typed.groupBy("movie_id", "url").agg(first.alias("_r")).select("_r.*")
+
+
 def link_source(flat_links: DataFrame) -> DataFrame:
-    """Merged, typed links ready to publish (blank URLs dropped)."""
-    return typed_links(dedup_links(flat_links)).drop("chunk", "seq", "link_pos")
+    """Merged, typed links ready to publish: blank URLs dropped, one row for each
+    (movie_id, url)."""
+    return unique_links(typed_links(dedup_links(flat_links))).drop("chunk", "seq", "link_pos")
 
 
 def key_violations(flat_records: DataFrame, flat_links: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ the tables and call the operators, which do the work.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from ..operators import records as R
 from ..operators import reports as A
 from ..operators import tables as T
 from ..profile import CATALOG, Profile
-from ..session import table
+from ..session import stored, table
 
 # Default run time of the extraction queries: the end of the tables' time range.
 DEFAULT_RUN_TS = "2026-09-01 00:00:00"
@@ -224,8 +223,7 @@ def extract_records(spark: SparkSession, root: str, profile: Profile = CATALOG,
     work = R.pending_work(_t(spark, root, "work_items"), _t(spark, root, "done_ledger"))
     # Kept: choosing the bodies and assembling the records both read it, and
     # recomputing it would scan the html column again.
-    attached = (R.attach_pages(work, fetches).where(F.col("status") == "ok")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    attached = stored(R.attach_pages(work, fetches).where(F.col("status") == "ok"), "attached")
     facts = R.extracted_pages(R.bodies_for(attached, fetches), profile)
     recs = R.ok_records(attached, facts, profile, run_ts_col(run_ts))
     return recs.select("item_pos", *T.RECORD_COLUMNS)
@@ -364,9 +362,10 @@ def rescrape_candidates(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.chunks import write_target_list
     recs = _t(spark, root, "catalog_records")
     out = recs.where(F.col("detail_error").isNotNull()).select(
-        "id", "href", F.col("page").cast("string").alias("page"), F.col("detail_error").alias("reason"))
+        "id", "href", "title", F.col("cover_image").alias("image"), F.col("date_posted").alias("date"),
+        F.col("page").cast("string").alias("page"), F.col("detail_error").alias("reason"))
     write_target_list(out, scratch_path(spark, "targets"))
-    return out
+    return out.select("id", "href", "page", "reason")
 
 
 def stale_records(spark: SparkSession, root: str) -> DataFrame:
@@ -505,25 +504,30 @@ def ledger_append(spark: SparkSession, root: str, profile: Profile = CATALOG,
     """Run every pending item and return the ledger lines the run appended."""
     from .runs import extraction_run
     store = _store(spark, root, "ledger")
-    work = R.pending_work(_t(spark, root, "work_items"), store.ledger()).persist()
+    work = stored(R.pending_work(_t(spark, root, "work_items"), store.ledger()), "pending")
     extraction_run(store, work, _t(spark, root, "page_fetches"), profile, run_ts_col(run_ts))
     return work.select("item_pos", "id")
 
 
 def manifest_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Usable manifest items (href present after cleaning), fields as stored."""
+    """Usable manifest items (href present after cleaning), fields as stored.
+    The others are written with a reason to the shared scratch folder."""
+    from ..session import scratch_path
     from ..sources.chunks import validate_manifest
-    good, _ = validate_manifest(_t(spark, root, "work_items"))
+    good, bad = validate_manifest(_t(spark, root, "work_items"))
+    bad.write.parquet(scratch_path(spark, "rejected-items"))
     return good
 
 
 def csv_chunk_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the chunk tables as chunk CSV files; report rows per chunk."""
     from ..session import scratch_path
-    from ..sources.chunks import chunk_report, read_csv_chunks, write_csv_chunks
+    from ..sources.chunks import chunk_report, export_csv_chunks, scan_csv_chunks
     folder = scratch_path(spark, "csv")
-    write_csv_chunks(_t(spark, root, "chunk_records"), _t(spark, root, "chunk_links"), folder)
-    return chunk_report(read_csv_chunks(spark, folder, "records"), read_csv_chunks(spark, folder, "links"))
+    export_csv_chunks(_t(spark, root, "chunk_records"), T.RECORD_COLUMNS, ["seq"], f"{folder}/records")
+    export_csv_chunks(_t(spark, root, "chunk_links"), T.LINK_COLUMNS, ["seq", "link_pos"], f"{folder}/links")
+    return chunk_report(scan_csv_chunks(spark, T.RECORD_COLUMNS, f"{folder}/records"),
+                        scan_csv_chunks(spark, T.LINK_COLUMNS, f"{folder}/links"))
 
 
 def page_stream_ingest(spark: SparkSession, root: str, profile: Profile = CATALOG,
@@ -534,9 +538,11 @@ def page_stream_ingest(spark: SparkSession, root: str, profile: Profile = CATALO
     from ..streaming.pages import emitted_ids, start_page_stream
     path = scratch_path(spark, "stream")
     fetches = _t(spark, root, "page_fetches")
+    # As a pattern, the path may name one file as well as a folder of part files.
     stream = (spark.readStream.schema(fetches.schema).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", "page_fetches*.parquet").parquet(root))
+              .parquet(f"{root.rstrip('/')}/page_fetches.parque[t]"))
+    last = _t(spark, root, "chunk_records").agg(F.max("chunk")).first()[0] or 0
     query = start_page_stream(stream.select("page_id", "url", "html"), _t(spark, root, "work_items"),
-                              _t(spark, root, "done_ledger"), path, profile, run_ts_col(run_ts))
+                              _t(spark, root, "done_ledger"), path, profile, run_ts_col(run_ts), after_chunk=last)
     query.awaitTermination()
     return emitted_ids(spark, path)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,8 @@ from ..operators import reports as A
 from ..operators import tables as T
 from ..operators.ordinal import with_ordinal
 from ..profile import Profile
-from ..sources.chunks import LEDGER_SCHEMA, append_ledger, read_csv_chunks, write_csv_chunks
+from ..session import stored
+from ..sources.chunks import LEDGER_SCHEMA, append_ledger, read_csv_chunks, validate_manifest, write_csv_chunks
 
 
 @dataclass
@@ -133,7 +133,7 @@ def extraction_run(store: ChunkStore, work: DataFrame, fetches: DataFrame, profi
     spark = store.spark
     if limit is not None:
         work = with_ordinal(work, ["item_pos"], "_k").where(F.col("_k") <= limit).drop("_k")
-    work = work.persist(StorageLevel.MEMORY_AND_DISK)
+    work = stored(work, "work")
     if work.limit(1).count() == 0:
         store.consolidate()
         return spark.createDataFrame([(0, 0, 0, 0)], RUN_REPORT)
@@ -142,7 +142,7 @@ def extraction_run(store: ChunkStore, work: DataFrame, fetches: DataFrame, profi
     slots = T.chunk_assign(work.select("item_pos"), start)
     attached = R.attach_pages(work, fetches)
     recs = R.records_for(attached, fetches, profile, run_ts).join(slots, "item_pos")
-    recs = recs.withColumn("run", F.lit(run)).persist(StorageLevel.MEMORY_AND_DISK)
+    recs = stored(recs.withColumn("run", F.lit(run)), "run-records")
     links = R.link_rows_of(recs.select("run", "chunk", "seq", "id", "links")).select(
         "run", "chunk", "seq", "link_pos", *T.LINK_COLUMNS)
     write_csv_chunks(recs, links, f"{store.path}/chunks", partition=("run",), mode="overwrite")
@@ -157,7 +157,9 @@ def extraction_run(store: ChunkStore, work: DataFrame, fetches: DataFrame, profi
 def detail_ingest(store: ChunkStore, items: DataFrame, fetches: DataFrame, profile: Profile,
                   run_ts: Column, limit: int | None = None) -> DataFrame:
     """Resumable run over the manifest: items with an href that the ledger has
-    not finished (repeats kept)."""
+    not finished (repeats kept).  Items without a usable href are written to
+    ``rejected_items`` with the reason."""
+    validate_manifest(items)[1].write.mode("overwrite").parquet(f"{store.path}/rejected_items")
     work = R.pending_work(items, store.ledger())
     return extraction_run(store, work, fetches, profile, run_ts, limit)
 
@@ -166,7 +168,8 @@ def targeted_reprocess(store: ChunkStore, targets: DataFrame, fetches: DataFrame
                        run_ts: Column) -> tuple[DataFrame, bool]:
     """Run over a target list, ignoring the ledger.  Returns the report and
     whether the list may be retired (nothing was skipped)."""
-    work = R.targeted_work(targets)  # targets without href are set aside first
+    work = R.targeted_work(targets)
+    validate_manifest(targets)[1].write.mode("overwrite").parquet(f"{store.path}/rejected_items")
     report = extraction_run(store, work, fetches, profile, run_ts)
     retire = report.first()["skip"] == 0
     if retire:
@@ -205,7 +208,9 @@ def publish(records_target: DataFrame, links_target: DataFrame, merged_records:
     """Upsert merged chunk rows into the published tables and write both as a
     new version under ``out`` (records first, links second, marker last).
 
-    Record rows with an empty id and orphan links are set aside.  Returns
+    Record rows with an empty id, and links without a URL, without a record or
+    with a URL their record already has, go to ``rejected_records`` and
+    ``rejected_links`` with the reason.  Returns
     (records, links, verification report) read back from the new version."""
     source = T.typed_records(merged_records).where(F.col("id") != "").drop("chunk", "seq")
     dupes = source.groupBy("id").count().where("count > 1").limit(1).count()
@@ -214,8 +219,15 @@ def publish(records_target: DataFrame, links_target: DataFrame, merged_records:
     new_records = T.upsert_records(records_target, source, run_ts)
     new_records.write.mode("overwrite").parquet(f"{out}/records")
     published = records_target.sparkSession.read.parquet(f"{out}/records")
-    links = T.typed_links(merged_links).drop("chunk", "seq", "link_pos")
-    kept = links.join(published.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+    merged_records.where(F.coalesce("id", F.lit("")) == "").withColumn("reason", F.lit("empty id")).write.mode(
+        "overwrite").parquet(f"{out}/rejected_records")
+    typed = T.typed_links(merged_links)
+    known = typed.join(published.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+    kept, place = T.unique_links(known), ["chunk", "seq", "link_pos"]
+    blank = merged_links.join(typed, place, "left_anti").withColumn("reason", F.lit("blank url"))
+    orphans = typed.join(published, typed["movie_id"] == published["id"], "left_anti").withColumn("reason", F.lit("no record"))
+    repeated = known.join(kept, place, "left_anti").withColumn("reason", F.lit("repeated url"))
+    blank.unionByName(orphans).unionByName(repeated).write.mode("overwrite").parquet(f"{out}/rejected_links")
     T.upsert_links(links_target, kept).write.mode("overwrite").parquet(f"{out}/links")
     spark = records_target.sparkSession
     spark.createDataFrame([("published",)], "state string").write.mode("overwrite").json(f"{out}/_published")

@@ -32,3 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared scratch folder for one run."""
     return f"{shared_dir(spark)}/pagesift-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the cluster's shared scratch folder and read it back, so
+    that later steps neither repeat its work, nor depend on single executors, nor
+    see what an earlier call left in a cache."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

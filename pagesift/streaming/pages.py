@@ -21,25 +21,29 @@ from ..operators import records as R
 from ..operators import tables as T
 from ..operators.ordinal import with_ordinal
 from ..profile import Profile
+from ..session import stored
 from ..sources.chunks import write_csv_chunks
 
-# Chunk numbers reserved for one micro-batch (2,000 records each).
-CHUNKS_PER_BATCH = 1000
 
-
-def _emitted_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+def _earlier(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that batches add to; before the first one it is empty."""
     try:
-        done = spark.read.parquet(f"{path}/emitted")
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "id string")
+            return spark.createDataFrame([], schema)
         raise
+
+
+def _emitted_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    done = _earlier(spark, f"{path}/emitted", "id string, batch bigint")
     return done.where(F.col("batch") < batch_id).select("id").distinct()
 
 
 def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str, profile: Profile,
-                  run_ts: Column) -> None:
-    """Emit, extract and record one micro-batch of page rows."""
+                  run_ts: Column, after_chunk: int = 0) -> None:
+    """Emit, extract and record one micro-batch of page rows.  Its chunks are
+    numbered after those of earlier batches, or else after ``after_chunk``."""
     spark = batch.sparkSession
     # One row per pending url (an id is a function of its url), so a url
     # listed many times does not multiply the page rows it meets.
@@ -64,17 +68,21 @@ def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str
     ok = R.ok_records(work.where(~F.col("failed")).drop("failed", "batch"), facts, profile, run_ts)
     bad = R.error_records(work.where(F.col("failed")).drop("failed", "batch", "page_id"), run_ts)
     recs = ok.drop("page_id").unionByName(bad, allowMissingColumns=True)
-    # Chunks of one batch are numbered from batch_id * CHUNKS_PER_BATCH + 1.
+    ranges = _earlier(spark, f"{path}/chunk_ranges", "last_chunk int, batch bigint")
+    last = ranges.where(F.col("batch") < batch_id).agg(F.max("last_chunk")).first()[0] or after_chunk
     recs = with_ordinal(recs, ["item_pos"], "_k")
     slot = F.col("_k") - 1
     recs = recs.withColumns({
         "batch": F.lit(batch_id),
-        "chunk": (F.lit(batch_id * CHUNKS_PER_BATCH + 1) + F.floor(slot / T.CHUNK_SIZE)).cast("int"),
+        "chunk": (F.lit(last + 1) + F.floor(slot / T.CHUNK_SIZE)).cast("int"),
         "seq": (slot % T.CHUNK_SIZE + 1).cast("int"),
     }).drop("_k")
     links = R.link_rows_of(recs.select("batch", "chunk", "seq", "id", "links")).select(
         "batch", "chunk", "seq", "link_pos", *T.LINK_COLUMNS)
     write_csv_chunks(recs, links, f"{path}/chunks", partition=("batch",), mode="overwrite")
+    end = recs.agg(F.coalesce(F.max("chunk"), F.lit(last)).cast("int").alias("last_chunk")).withColumn("batch", F.lit(batch_id))
+    (end.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(f"{path}/chunk_ranges"))
     (emitted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{path}/emitted"))
     (emitted.select("id", "batch").write.mode("overwrite")
@@ -83,16 +91,16 @@ def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str
 
 
 def start_page_stream(pages: DataFrame, items: DataFrame, ledger: DataFrame, path: str, profile: Profile,
-                      run_ts: Column, available_now: bool = True) -> StreamingQuery:
+                      run_ts: Column, available_now: bool = True, after_chunk: int = 0) -> StreamingQuery:
     """Start ingesting a streaming DataFrame of page rows (page_id, url, html).
 
     ``items`` and ``ledger`` are static; output and the checkpoint live under
     ``path``.  With ``available_now`` the query processes what is there and
     stops; a restart resumes from the checkpoint."""
-    pending = R.pending_work(items, ledger).persist()
+    pending = stored(R.pending_work(items, ledger), "pending")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, pending, path, profile, run_ts)
+        process_batch(batch, batch_id, pending, path, profile, run_ts, after_chunk)
 
     writer = pages.writeStream.foreachBatch(sink).option("checkpointLocation", f"{path}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -101,4 +109,4 @@ def start_page_stream(pages: DataFrame, items: DataFrame, ledger: DataFrame, pat
 
 def emitted_ids(spark: SparkSession, path: str) -> DataFrame:
     """Everything the stream has emitted: id, page_id, url, detail_error."""
-    return spark.read.parquet(f"{path}/emitted").select("id", "page_id", "url", "detail_error")
+    return _earlier(spark, f"{path}/emitted", "id string, page_id bigint, url string, detail_error string").select("id", "page_id", "url", "detail_error")
