@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pagesift.llm import benchmark, lines, packing, simhash, toxicity
 from pagesift.llm.queries import tokenizer
-from pagesift.llm.tables import stored, unused
-from pagesift.session import table
+from pagesift.llm.tables import unused
+from pagesift.session import stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

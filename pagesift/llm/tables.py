@@ -4,16 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..session import scratch_path
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared scratch folder and read it back, so
-    that later steps neither repeat its work nor depend on single executors."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def unused(df: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``df`` doesn't have."""
