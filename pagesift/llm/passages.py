@@ -122,9 +122,11 @@ def repeated_grams(docs: DataFrame, window: int, crowded: int, bits: int) -> tup
             row, new = words.rows()[starts], np.ones(len(keys), bool)
             new[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([as_long(keys[new]), pa.array(ids[row[new]])], ["key", "doc_id"])
+            yield pa.RecordBatch.from_arrays([as_long(keys[new] >> U64(54 - bits)), pa.array(ids[row[new]])], ["key", "doc_id"])
 
-    spot = f"shiftrightunsigned(key, {64 - bits})"
+    # Ten bits more than a slot's number tell nearly all n-grams of one slot apart;
+    # to send whole hashes would only move more.
+    spot = "shiftright(key, 10)"
     bit = f"shiftleft(1L, cast({spot} & 63 as int))"
     rows = (docs.mapInArrow(run, "key long, doc_id long").groupBy("key")
             .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
@@ -183,7 +185,7 @@ def repeats(docs: DataFrame, window: int = 13, crowded: int = 1000, bits: int =
         return pa.table({"key": rows.column("key"), "same": rows.column("same"),
                          "holders": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(holders))})
 
-    held = (found.groupBy("key", "same", "words").agg(F.min("doc_id").alias("doc_id"))
+    held = (found.groupBy("key", "words").agg(F.min("doc_id").alias("doc_id")).withColumn("same", F.xxhash64("words"))
             .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
             .applyInArrow(index, "key long, same long, holders array<long>"))
     starts = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("first") + i)), lambda x: x.isNotNull())
