@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import U64, Words, as_long, grams, slices, split_words
+from ..session import freed_shuffles, stored
+from .words import U64, Words, as_long, grams, mix, slices, split_words
 
 GRAM = 6  # words in an n-gram that windows are filed under
 
@@ -132,32 +133,38 @@ def repeated_grams(docs: DataFrame, window: int, crowded: int, bits: int) -> tup
             .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
             .groupBy(F.expr(f"shiftright({spot}, 6)").alias("at"))
             .agg(F.expr(f"bit_or({bit})").alias("shared"), F.expr(f"bit_or(if(n > {crowded}, {bit}, 0L))").alias("crowded"),
-                 F.sum("n").alias("n")).toPandas())
+                 F.sum("n").alias("n")))
+    with freed_shuffles(docs.sparkSession):
+        rows = rows.toPandas()
     tables = np.zeros((2, 1 << bits - 6), np.int64)
     tables[:, rows["at"]] = rows[["shared", "crowded"]].to_numpy().T
     return tables[0].view(np.uint8), tables[1].view(np.uint8), int(rows["n"].sum())
 
 
-def stretches(docs: DataFrame, window: int, shared: np.ndarray, many: np.ndarray, bits: int) -> DataFrame:
+def stretches(docs: DataFrame, window: int, shared: np.ndarray, many: np.ndarray, bits: int, crowded: bool) -> DataFrame:
     """doc_id, key, first word and words of each stretch of windows that may repeat
-    and are filed under one n-gram.  A word is 32 bits of its hash: two windows that
-    differ in a word are taken for equal once in four billion.  A window whose n-gram is crowded is a
-    stretch of its own, filed under all its words: a phrase that stands in many
-    surroundings is thus spread over all shards."""
+    and are filed under one n-gram: those of crowded n-grams, or all others.
+
+    A word is 32 bits of its hash: two windows that differ in a word are taken for
+    equal once in four billion.  A window whose n-gram is crowded is a stretch of its
+    own, filed under all its words: a phrase that stands in many surroundings is thus
+    spread over all shards."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has = lambda table, slot: (table[slot >> U64(3)] >> (slot & U64(7)).astype(np.uint8) & 1).astype(bool)
         for batch in slices(batches, "text"):
             words = split_words(batch.column(1))
             starts, keys, hashes = filed(words, window)
-            kept = has(shared, keys >> U64(64 - bits))
+            slot = keys >> U64(64 - bits)
+            kept = has(shared, slot) & (has(many, slot) == crowded)
             starts, keys = starts[kept], keys[kept]
             if not len(starts):
                 continue
-            alone = has(many, keys >> U64(64 - bits))
-            keys[alone] = grams(hashes, window)[starts[alone]]
+            if crowded:
+                keys = grams(hashes, window)[starts]
             row, new = words.rows()[starts], np.ones(len(starts), bool)
-            new[1:] = (starts[1:] != starts[:-1] + 1) | (keys[1:] != keys[:-1]) | (row[1:] != row[:-1]) | alone[1:]
+            if not crowded:
+                new[1:] = (starts[1:] != starts[:-1] + 1) | (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
             first = np.flatnonzero(new)
             begin, size = starts[first], np.diff(np.append(first, len(starts))) + window - 1
             at = np.concatenate([[0], np.cumsum(size)])
@@ -170,28 +177,54 @@ def stretches(docs: DataFrame, window: int, shared: np.ndarray, many: np.ndarray
     return docs.mapInArrow(run, "doc_id long, key long, first long, words array<int>")
 
 
+def search(rows: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest doc_id that holds each window of the stretches ``rows``, and the
+    row of each window.  Equal stretches are indexed once."""
+    words, docs = rows.column("words").combine_chunks(), rows.column("doc_id").to_numpy()
+    sizes = words.value_lengths().to_numpy().astype(np.int64)
+    at = np.cumsum(sizes) - sizes
+    spot = np.arange(sizes.sum()) - np.repeat(at, sizes)
+    sums = np.add.reduceat(mix(words.flatten().to_numpy().view(np.uint32) + (spot.astype(U64) << U64(32))), at)
+    _, one, which = np.unique(sums, return_index=True, return_inverse=True)
+    least = docs[one]
+    np.minimum.at(least, which, docs)
+    found = first_holders(words.take(pa.array(one)).flatten().to_numpy(), sizes[one], least, window)
+    count = sizes - window + 1
+    begin = np.cumsum(count[one]) - count[one]
+    row = np.repeat(np.arange(len(count)), count)
+    return found[np.repeat(begin[which] - np.cumsum(count) + count, count) + np.arange(len(row))], row
+
+
 def repeats(docs: DataFrame, window: int = 13, crowded: int = 1000, bits: int = 26, shard_rows: int = 20000) -> DataFrame:
-    """doc_id and ``starts``: where the windows of ``docs`` (doc_id, text) start
-    whose words also stand in a text with a smaller doc_id."""
+    """doc_id and ``runs`` (first, count): where consecutive windows of ``docs``
+    (doc_id, text) start whose words also stand in a text with a smaller doc_id."""
     shared, many, count = repeated_grams(docs, window, crowded, bits)
-    found = stretches(docs, window, shared, many, bits).withColumn("same", F.xxhash64("words"))
-    shards = 64 + count // shard_rows
-
-    def index(rows: pa.Table) -> pa.Table:
-        words = rows.column("words").combine_chunks()
-        sizes = words.value_lengths().to_numpy().astype(np.int64)
-        holders = first_holders(words.flatten().to_numpy(), sizes, rows.column("doc_id").to_numpy(), window)
-        at = np.concatenate([[0], np.cumsum(sizes - window + 1)])
-        return pa.table({"key": rows.column("key"), "same": rows.column("same"),
-                         "holders": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(holders))})
-
-    held = (found.groupBy("key", "words").agg(F.min("doc_id").alias("doc_id")).withColumn("same", F.xxhash64("words"))
-            .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
-            .applyInArrow(index, "key long, same long, holders array<long>"))
-    starts = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("first") + i)), lambda x: x.isNotNull())
-    return (found.select("doc_id", "key", "first", "same").join(held, ["key", "same"])
-            .select("doc_id", starts.alias("starts")).where(F.size("starts") > 0)
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    shard = F.pmod(F.xxhash64("key"), F.lit(64 + count // shard_rows)).alias("shard")
+
+    def runs(rows: pa.Table) -> pa.Table:
+        holders, row = search(rows, window)
+        ids, first = rows.column("doc_id").to_numpy(), rows.column("first").to_numpy()
+        spot = np.arange(len(row)) - np.searchsorted(row, row) + first[row]
+        hit = np.flatnonzero(holders < ids[row])
+        new = np.ones(len(hit), bool)
+        new[1:] = (hit[1:] != hit[:-1] + 1) | (row[hit[1:]] != row[hit[:-1]])
+        begin = np.flatnonzero(new)
+        return pa.table({"doc_id": ids[row[hit[begin]]], "first": spot[hit[begin]], "count": np.diff(np.append(begin, len(hit)))})
+
+    def holders(rows: pa.Table) -> pa.Table:
+        return pa.table({"key": rows.column("key"), "same": rows.column("same"), "holder": search(rows, window)[0]})
+
+    # An n-gram that isn't crowded has few stretches: its shard takes them all.
+    few = (stretches(docs, window, shared, many, bits, crowded=False).select(shard, "doc_id", "first", "words")
+           .groupBy("shard").applyInArrow(runs, "doc_id long, first long, count long"))
+    # Of the windows of crowded ones, shards take one each, and the rest look it up.
+    found = stretches(docs, window, shared, many, bits, crowded=True)
+    held = (found.groupBy("key", "words").agg(F.min("doc_id").alias("doc_id"))
+            .select(shard, "key", "words", "doc_id", F.xxhash64("words").alias("same"))
+            .groupBy("shard").applyInArrow(holders, "key long, same long, holder long"))
+    often = (found.select("doc_id", "key", "first", F.xxhash64("words").alias("same")).join(held, ["key", "same"])
+             .where("holder < doc_id").select("doc_id", "first", F.lit(1).cast("long").alias("count")))
+    return few.unionByName(often).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
 
 
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -204,19 +237,19 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     Repeated rows are no repeat of each other; a row without doc_id keeps its words.
     """
     docs = docs.select("doc_id", "text")
-    cuts = repeats(docs.where("doc_id is not null and text is not null"), window)
+    cuts = stored(repeats(docs.where("doc_id is not null and text is not null"), window), "repeated-passages")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, starts in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
+            for text, repeated in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
                 words = (text.as_py() or b"").split()
                 counts.append(len(words))
-                if starts.is_valid:
+                if repeated.is_valid:
                     depth = np.zeros(len(words) + 1, np.int64)
-                    at = starts.values.to_numpy()
-                    np.add.at(depth, at, 1)
-                    np.add.at(depth, at + window, -1)
+                    first, count = (repeated.values.field(k).to_numpy() for k in range(2))
+                    np.add.at(depth, first, 1)
+                    np.add.at(depth, first + count + window - 1, -1)
                     kept = np.cumsum(depth[:-1]) == 0
                     words = [w for w, k in zip(words, kept.tolist()) if k]
                 removed.append(counts[-1] - len(words))
