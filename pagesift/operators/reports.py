@@ -222,3 +222,9 @@ def late_arrivals(fetches: DataFrame) -> DataFrame:
     lag = F.floor((F.unix_micros("_seen") - F.unix_micros("fetched_at")) / 1_000_000).cast("long")
     return (scanned.where(F.col("_seen") > F.col("fetched_at"))
             .select("page_id", "url", "fetched_at", lag.alias("lag_seconds")))
+
+
+def links_of_records(records: DataFrame, links: DataFrame) -> DataFrame:
+    """id, content_type and the number of distinct link URLs of each record."""
+    counts = links.groupBy(F.col("movie_id").alias("id")).agg(F.countDistinct("url").alias("links"))
+    return records.join(counts, "id", "left").select("id", "content_type", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"))

@@ -311,3 +311,44 @@ LEFT JOIN (SELECT movie_id, count(*) AS n FROM catalog_links GROUP BY movie_id)
 WHERE r.detail_error IS NULL
 GROUP BY 1, 2
 """
+
+LOAD_REJECTS_RUN_SQL = f"""
+WITH records AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY chunk, seq) AS nth FROM chunk_records),
+named AS (SELECT *, {_strip('url')} AS bare, row_number() OVER (PARTITION BY url ORDER BY chunk, seq, link_pos) AS nth
+          FROM chunk_links),
+judged AS (
+  SELECT *, CASE WHEN coalesce(bare, '') = '' THEN 'blank_url' WHEN nth > 1 THEN 'repeated_url'
+                 WHEN movie_id = '' OR movie_id NOT IN (SELECT id FROM chunk_records UNION SELECT id FROM catalog_records)
+                 THEN 'orphan' END AS reason
+  FROM named),
+paired AS (SELECT *, row_number() OVER (PARTITION BY movie_id, bare ORDER BY chunk, seq, link_pos) AS pair
+           FROM judged WHERE reason IS NULL)
+SELECT 'item' AS kind, item_pos, NULL AS chunk, NULL AS seq, NULL AS link_pos, 'no_href' AS reason
+FROM work_items WHERE {_clean_url('href')} = ''
+UNION ALL
+SELECT 'record', NULL, chunk, seq, NULL, CASE WHEN id = '' THEN 'empty_id' ELSE 'repeated_id' END
+FROM records WHERE id = '' OR nth > 1
+UNION ALL SELECT 'link', NULL, chunk, seq, link_pos, reason FROM judged WHERE reason IS NOT NULL
+UNION ALL SELECT 'link', NULL, chunk, seq, link_pos, 'repeated_pair' FROM paired WHERE pair > 1
+"""
+
+LEDGER_REPAIR_RUN_SQL = f"""
+WITH logged AS (SELECT DISTINCT id FROM done_ledger WHERE id <> ''),
+extracted AS (SELECT DISTINCT id FROM chunk_records WHERE id <> ''),
+apart AS (
+  SELECT id, 'lost' AS state FROM logged
+  WHERE id NOT IN (SELECT id FROM extracted) AND id NOT IN (SELECT id FROM catalog_records)
+  UNION ALL
+  SELECT id, 'unlogged' FROM extracted WHERE id NOT IN (SELECT id FROM logged))
+SELECT id, state, id IN (SELECT {_slug('href')} FROM work_items WHERE href IS NOT NULL) AS listed FROM apart
+"""
+
+PUBLISH_RECOVERED_RUN_SQL = f"""
+WITH firsts AS (SELECT * FROM chunk_records WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY chunk, seq) = 1),
+redos AS (SELECT * FROM chunk_records WHERE id <> '' AND detail_error = ''
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY chunk DESC, seq DESC) = 1)
+SELECT f.id, f.detail_error AS error, r.chunk, r.seq,
+       (SELECT count(DISTINCT {_strip('l.url')}) FROM chunk_links l
+        WHERE l.chunk = r.chunk AND l.seq = r.seq AND {_strip('l.url')} <> '') AS links
+FROM firsts f JOIN redos r USING (id) WHERE f.detail_error IS DISTINCT FROM ''
+"""

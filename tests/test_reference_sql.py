@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from pagesift.plans import catalog, catalog_sql
+from pagesift.plans import catalog, catalog_sql, repairs
 
 from .conftest import data_root
 from .helpers import duck_rows, rows_of
@@ -38,6 +38,7 @@ def ducks():
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_reference_sql(spark, ducks, name, folder):
     expected = duck_rows(ducks[folder], getattr(catalog_sql, f"{name.upper()}_SQL"))
-    got = rows_of(getattr(catalog, name)(spark, data_root(folder)))
+    query = getattr(catalog, name, None) or getattr(repairs, name)
+    got = rows_of(query(spark, data_root(folder)))
     assert len(got) == len(expected)
     assert got == expected
