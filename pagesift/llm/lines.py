@@ -1,12 +1,9 @@
-"""Removal of repeated runs of lines by winnowing.
-
-A gram is the shortest run of lines, from some line on, with ``gram_words``
-words.  Of all grams that start within ``window_words`` words, the one with the
-smallest hash is selected, so two copies of a passage with at least
-``gram_words + window_words`` words always select the same grams.  Selected
-grams are joined by hash with their earliest position, extended line by line
-both ways up to the neighbouring selected grams, and what occurred before is
-deleted.
+"""Removal of repeated runs of lines.
+
+A gram is the shortest run of lines, from some line on or up to some line, with
+``gram_words`` words.  Every line of a longer run lies in a gram within that run,
+so a line is deleted exactly if it stands in a run of at least ``gram_words``
+words that occurred before, whatever stands around the two copies.
 """
 
 from __future__ import annotations
@@ -22,58 +19,39 @@ from pyspark.sql import types as T
 from .tables import unused
 
 
-def selected(hashes: list[int], words: list[int], gram_words: int, window_words: int) -> list[tuple[int, int]]:
-    """The selected grams of one text as (first line, last line), from the hash
-    and the number of words of each line."""
-    ends, spot, last, total = [], [0], 0, 0
-    for n in words:
-        spot.append(spot[-1] + n)
-    for i in range(len(words)):  # where the gram that starts here ends
-        while last < len(words) and spot[last] - spot[i] < gram_words:
-            last += 1
-        if spot[last] - spot[i] < gram_words:
-            break
-        ends.append(last - 1)
-    keys = [xxhash.xxh64_intdigest(repr(hashes[i:e + 1])) for i, e in enumerate(ends)]
-    queue: list[int] = []  # rising keys of the grams in the window
-    head, j, found = 0, 0, []
-    for i in range(len(keys)):
-        while j < len(keys) and (j == i or spot[j] - spot[i] < window_words):
-            while len(queue) > head and keys[queue[-1]] > keys[j]:
-                queue.pop()
-            queue.append(j)
-            j += 1
-        while queue[head] < i:
-            head += 1
-        if not found or found[-1][0] != queue[head]:
-            found.append((queue[head], ends[queue[head]]))
+def grams(words: list[int], gram_words: int) -> set[tuple[int, int]]:
+    """First and last line of each gram of one text, from the number of words of each line."""
+    found, first, total = set(), 0, 0
+    for last, n in enumerate(words):
+        total += n
+        while total >= gram_words:  # the shortest run from each first line on
+            found.add((first, last))
+            total -= words[first]
+            first += 1
+        if first:  # the shortest run up to this line
+            begin, rest = first, total
+            while rest < gram_words and begin:
+                begin -= 1
+                rest += words[begin]
+            found.add((begin, last))
     return found
 
 
-def runs_of(text: str, gram_words: int, window_words: int) -> Iterator[tuple[int, int, int]]:
-    """Hash, first and last line of each selected gram and of its extensions."""
+def runs_of(text: str, gram_words: int) -> Iterator[tuple[int, int, int]]:
+    """Hash, first and last line of each gram."""
     lines = [(k, x) for k, x in enumerate(text.encode("utf-8", "replace").split(b"\n")) if x.strip()]
     hashes = [xxhash.xxh64_intdigest(x.strip()) for _, x in lines]
-    grams = selected(hashes, [len(x.split()) for _, x in lines], gram_words, window_words)
-    for g, (first, last) in enumerate(grams):
-        to = grams[g + 1][1] if g + 1 < len(grams) else len(lines)
-        key = gram = xxhash.xxh64_intdigest(repr(hashes[first:last + 1]))
+    for first, last in grams([len(x.split()) for _, x in lines], gram_words):
+        key = hashes[first] if first == last else xxhash.xxh64_intdigest(repr(hashes[first:last + 1]))
         yield key, lines[first][0], lines[last][0]
-        for k in range(last + 1, to):
-            key = xxhash.xxh64_intdigest(b"%d>%d" % (key, hashes[k]))
-            yield key, lines[first][0], lines[k][0]
-        key = gram
-        for k in range(first - 1, grams[g - 1][0] if g else -1, -1):
-            key = xxhash.xxh64_intdigest(b"%d<%d" % (hashes[k], key))
-            yield key, lines[k][0], lines[last][0]
 
 
-def line_runs(docs: DataFrame, gram_words: int, window_words: int) -> DataFrame:
+def line_runs(docs: DataFrame, gram_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(key - (1 << 63), doc, first, last)
                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for key, first, last in runs_of(text, gram_words, window_words)]
+                    for key, first, last in runs_of(text, gram_words)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
@@ -83,10 +61,10 @@ def line_runs(docs: DataFrame, gram_words: int, window_words: int) -> DataFrame:
         run, "run long, doc_id long, first int, last int")
 
 
-def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, gram_words: int = 10) -> DataFrame:
     """doc_id and ``cuts``, the line ranges (first, last) of its text that occur
     earlier: in a text with a smaller doc_id, or further up in the same one."""
-    runs = line_runs(docs, gram_words, window_words)
+    runs = line_runs(docs, gram_words)
     earliest = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
                 .where("n > 1").select("run", "origin"))
     return (runs.join(earliest, "run").where(F.struct("doc_id", "first") > F.col("origin"))
@@ -103,19 +81,18 @@ def without(text: str, cuts: list[dict]) -> tuple[str, int]:
     return "\n".join(kept), len(lines) - len(kept)
 
 
-def drop_repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 40,
+def drop_repeated_lines(docs: DataFrame, gram_words: int = 10,
                         removed: str = "removed_lines") -> DataFrame:
     """``docs`` with repeated runs of lines deleted from ``text``, and the number
     of deleted lines in a new column ``removed``.
 
-    The first copy of each run stays.  Every repeated run of at least
-    ``gram_words + window_words`` words goes; shorter ones of ``gram_words`` or
-    more go where one of their grams is selected.  Blank lines don't count and go
-    with the run around them.  Null and empty texts and rows without doc_id stay
+    The first copy of each run stays; every later one of at least ``gram_words``
+    words goes, from end to end.  Blank lines don't count and go with the run
+    around them.  Null and empty texts and rows without doc_id stay
     as they are; two rows with the same doc_id and text are no repeat of each other.
     """
     cuts = unused(docs, "cuts")
-    found = repeated_lines(docs, gram_words, window_words).select(
+    found = repeated_lines(docs, gram_words).select(
         F.col("doc_id").alias(cuts + "_of"), F.col("cuts").alias(cuts))
     joined = docs.join(found, docs["doc_id"] == F.col(cuts + "_of"), "left").drop(cuts + "_of")
     column = docs.columns.index("text")

@@ -106,6 +106,20 @@ def test_repeated_lines(spark):
     assert got == {1: (rows[0][1], 0), 2: ("two\n\nother end", 6), 3: ("two", 0), 4: (None, 0), 5: ("", 0)}
 
 
+def test_repeated_lines_between_any_neighbours(spark):
+    def line(words):
+        return " ".join(RNG.choice(VOCABULARY) + str(RNG.randrange(10 ** 6)) for _ in range(words))
+
+    rows, expected = [], []
+    for k in range(0, 80, 2):
+        passage = [line(RNG.choice([1, 2, 10, 12])) for _ in range(RNG.randint(5, 9))] + [line(10), line(1)]
+        around = [[line(RNG.randint(1, 12)) for _ in range(RNG.randint(0, 3))] for _ in range(4)]
+        rows += [(k, "\n".join(around[0] + passage + around[1]), None, 1), (k + 1, "\n".join(around[2] + passage + around[3]), None, 1)]
+        expected += [(k, rows[-2][1]), (k + 1, "\n".join(around[2] + around[3]))]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == expected
+
+
 def test_edit_distance_and_leaks(spark):
     def distance(item, text):
         row = [0] * (len(text) + 1)
