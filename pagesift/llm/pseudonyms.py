@@ -10,6 +10,8 @@ can turn them back.  Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ EPOCH, ERA = "1900-01-01", 40000  # days are permuted within eras of 200 x 200 d
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DAY = r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2}(?:[ .-]?(?!\d(?:[ -]?\d){12})\d{2,4})?(?!\d)"
 NUMBER = r"\d{3}-\d\d-\d{4}(?![\d-])"
-CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
+#: Numbers side by side, among which a card number may stand.
+CARD = rf"\d(?:\d|[ -](?!{EMAIL}|{ADDRESS}|{DAY}|{NUMBER})\d){{12,}}+"
+WALK = 100  # a pseudonym is permuted again until it reads like its value, which takes a few turns
 #: All formats; the first that matches at a place counts.
 VALUE = rf"(?<![A-Za-z0-9._%+-])(?:{EMAIL}|{ADDRESS}|{DAY}|{PHONE}|{NUMBER}|{CARD})"
 
@@ -76,28 +80,90 @@ def day(text: Column, form: str, key: str, back: bool) -> Column:
     return F.coalesce(F.date_format(other, form), text)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def walked(value: Column, step: Callable[[Column], Column], fits: Callable[[Column], Column]) -> Column:
+    """``value`` after as many steps, one at least, as it takes until it fits.
+    Where ``value`` fits too, the inverse step leads back to it."""
+    first = F.struct(value.alias("value"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), first, lambda s, _: F.when(s["done"], s).otherwise(
+        let(step(s["value"]), lambda new: F.struct(new.alias("value"), fits(new).alias("done")))))["value"]
+
+
+def month_first(text: Column, key: str, back: bool) -> Column:
+    """A date like 12/31/1999, which can't be read with the day first, for another such date."""
+    return walked(text, lambda t: day(t, "MM/dd/yyyy", key, back), lambda t: F.try_to_timestamp(t, F.lit("dd/MM/yyyy")).isNull())
+
+
+def card_at(groups: Column, at: Column) -> Column:
+    """How many groups of digits from ``at`` on make up a card number, null if
+    none do; of several lengths, the one next to 16 digits counts."""
+    def rated(n: Column) -> Column:
+        return let(F.regexp_replace(F.array_join(F.slice(groups, at + 1, n), ""), "[ -]", ""), lambda digits: F.when(
+            F.length(digits).between(13, 19) & (luhn(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1))),
+            F.struct(F.abs(F.length(digits) - 16).alias("off"), n.alias("n"))))
+
+    return F.array_min(F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - at)), rated))["n"]
+
+
+def cards(text: Column, key: str, back: bool) -> Column:
+    """``text``, numbers side by side, with each card number among them replaced.
+
+    A pseudonym that would make other numbers beside it read as a card is permuted
+    again, so the same numbers are found when the text is turned back.
+    """
+    split = lambda t: F.regexp_extract_all(t, F.lit("[0-9]+[ -]?"), F.lit(0))
+
+    def find(state: Column, at: Column) -> Column:
+        return F.when(at < state["free"], state).otherwise(let(card_at(state["groups"], at), lambda n: F.when(n.isNull(), state).otherwise(F.struct(
+            state["groups"].alias("groups"), (at + n).alias("free"),
+            F.concat(state["found"], F.array(F.struct(F.greatest(state["free"], at - 18).alias("low"), at.alias("at"), n.alias("n")))).alias("found")))))
+
+    def replace(groups: Column, card: Column) -> Column:
+        def step(now: Column) -> Column:
+            number = F.array_join(F.slice(now, card["at"] + 1, card["n"]), "")
+            end = F.regexp_extract(number, "[ -]?$", 0)
+            new = let(F.regexp_replace(number, "[ -]$", ""), lambda t: let(
+                spelled(F.left(t, F.length(t) - 1), "card", key, back), lambda payload: F.concat(payload, luhn(payload))))
+            return F.concat(F.slice(now, F.lit(1), card["at"]), split(F.concat(new, end)),
+                            F.slice(now, card["at"] + card["n"] + 1, F.size(now)))
+
+        return walked(groups, step, lambda now: F.forall(F.sequence(card["low"], card["at"]), lambda k: card_at(now, k).eqNullSafe(
+            F.when(k == card["at"], card["n"]))))
+
+    def replaced(groups: Column) -> Column:
+        none = F.array().cast("array<struct<low:int,at:int,n:int>>")
+        start = F.struct(groups.alias("groups"), F.lit(0).alias("free"), none.alias("found"))
+        found = F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, find)["found"]
+        return F.array_join(F.aggregate(F.reverse(found) if back else found, groups, replace), "")
+
+    return let(split(text), replaced)
+
+
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     """The pseudonym of one value that matches :data:`VALUE`.
 
     An e-mail address keeps its domain, a phone number its country code, a card
-    number a right check digit.  A number that only looks like a card or a date
+    number a right check digit.  A date with slashes has its day first where that
+    makes a date, else its month.  A number that only looks like a card or a date
     fails its check and stays as it is.
     """
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     parts = F.split(value, r"\.").cast("array<int>")
     address = F.array_join(permuted(parts, F.array(*[F.lit(256)] * 4), "address", key, back).cast("array<string>"), ".")
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)
-    payload, check = F.left(value, F.length(value) - 1), F.right(value, F.lit(1))
-    card = spelled(payload, "card", key, back)
     return (F.when(value.contains("@"), F.concat(spelled(F.substring_index(value, "@", 1), "email", key, back), F.lit("@"), F.substring_index(value, "@", -1)))
             .when(whole(ADDRESS), address)
             .when(whole(r"\d{4}-\d\d-\d\d"), day(value, "yyyy-MM-dd", key, back))
-            .when(whole(r"\d\d/\d\d/\d{4}"), day(value, "dd/MM/yyyy", key, back))
+            .when(whole(r"\d\d/\d\d/\d{4}"), F.when(
+                F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).isNull(), month_first(value, key, back)).otherwise(day(value, "dd/MM/yyyy", key, back)))
             .when(whole(r"\d\d\.\d\d\.\d{4}"), day(value, "dd.MM.yyyy", key, back))
             .when(value.startswith("+"), F.concat(code, spelled(F.substr(value, F.length(code) + 1), "phone", key, back)))
             .when(whole(NUMBER), spelled(value, "number", key, back))
-            .when(luhn(payload) == check, F.concat(card, luhn(card)))
-            .otherwise(value))
+            .otherwise(cards(value, key, back)))
 
 
 def pseudonymized(docs: DataFrame, key: str, back: bool = False, replaced: str = "replaced") -> DataFrame:

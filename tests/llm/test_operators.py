@@ -158,6 +158,21 @@ def test_pseudonyms_turn_back(spark):
         {r["doc_id"]: r["text"] for r in docs.collect()}
 
 
+def test_cards_beside_other_numbers(spark):
+    # Invented numbers with the well-known test cards.
+    cards = ["4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"]
+    around = ["{} 123", "{} 12/27", "order 12 {}", "12/27 {} 123 9", "{} 2024-02-29", "{} 12/31/1985", "{} 10.20.30.40", "+1 212 555 0199 {}", "7 {} {}"]
+    rows = [(k, form.replace("{}", card), None, 1) for k, (form, card) in enumerate((f, c) for f in around for c in cards)]
+    rows += [(100 + k, f"born 12/{13 + k}/1985, 4111111111111112 12", None, 1) for k in range(19)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for key in ("key", "other"):
+        new = pseudonyms.pseudonymized(docs, key).drop("replaced").localCheckpoint()
+        for r in new.collect():
+            assert not any(value in r["text"] for value in [*cards, "2024-02-29", f"12/{r['doc_id'] - 87}/1985", "12/31/1985", "10.20.30.40", "555 0199"]), r["text"]
+            assert r["doc_id"] < 100 or r["text"].endswith("4111111111111112 12")
+        assert sorted(pseudonyms.pseudonymized(new, key, back=True).drop("replaced").collect()) == sorted(docs.collect())
+
+
 def test_tokens_equal_the_tokenizer(tokenizer):
     texts = ["".join(RNG.choice(" \n\t  .,'sétll12éñЖ😀!中A\r ") for _ in range(RNG.randint(0, 50))) for _ in range(3000)]
     texts += [None, "<|endoftext|> it's"]
