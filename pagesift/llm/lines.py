@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import stored
 from .tables import unused
 
 
@@ -61,12 +62,13 @@ def line_runs(docs: DataFrame, gram_words: int) -> DataFrame:
         run, "run long, doc_id long, first int, last int")
 
 
-def repeated_lines(docs: DataFrame, gram_words: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, gram_words: int = 3) -> DataFrame:
     """doc_id and ``cuts``, the line ranges (first, last) of its text that occur
     earlier: in a text with a smaller doc_id, or further up in the same one."""
     runs = line_runs(docs, gram_words)
     earliest = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
                 .where("n > 1").select("run", "origin"))
+    earliest = stored(earliest, "earliest-runs")  # joined straight from storage, so Spark can split the most common runs over tasks
     return (runs.join(earliest, "run").where(F.struct("doc_id", "first") > F.col("origin"))
             .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("cuts")))
 
@@ -81,14 +83,15 @@ def without(text: str, cuts: list[dict]) -> tuple[str, int]:
     return "\n".join(kept), len(lines) - len(kept)
 
 
-def drop_repeated_lines(docs: DataFrame, gram_words: int = 10,
+def drop_repeated_lines(docs: DataFrame, gram_words: int = 3,
                         removed: str = "removed_lines") -> DataFrame:
     """``docs`` with repeated runs of lines deleted from ``text``, and the number
     of deleted lines in a new column ``removed``.
 
     The first copy of each run stays; every later one of at least ``gram_words``
-    words goes, from end to end.  Blank lines don't count and go with the run
-    around them.  Null and empty texts and rows without doc_id stay
+    words goes, from end to end, down to single lines such as a footer.  Shorter
+    lines ("}", "Yes.") go only with a repeated neighbour.  Blank lines don't count and go with
+    the run around them.  Null and empty texts and rows without doc_id stay
     as they are; two rows with the same doc_id and text are no repeat of each other.
     """
     cuts = unused(docs, "cuts")

@@ -120,6 +120,15 @@ def test_repeated_lines_between_any_neighbours(spark):
     assert sorted((r["doc_id"], r["text"]) for r in got) == expected
 
 
+def test_single_repeated_lines(spark):
+    rows = [(k, f"text {k} starts\nAll rights reserved.\n}}\ntext {k} ends", None, 1) for k in range(50)]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: rows[0][1]} | {k: f"text {k} starts\ntext {k} ends" for k in range(1, 50)}
+    rows = [(k, f"text {k} starts\nAll rights reserved.\ntext {k} goes on\n}}\ntext {k} ends", None, 1) for k in range(50)]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: rows[0][1]} | {k: f"text {k} starts\ntext {k} goes on\n}}\ntext {k} ends" for k in range(1, 50)}
+
+
 def test_edit_distance_and_leaks(spark):
     def distance(item, text):
         row = [0] * (len(text) + 1)
