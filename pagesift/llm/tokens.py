@@ -1,8 +1,8 @@
 """Token ids of whole texts, fast where words repeat.
 
 Byte-level BPE first splits a text by a pattern and then encodes each part on
-its own.  Texts are cut here only where that pattern always splits, equal parts
-are encoded once, and their ids are put together again.  Where the vocabulary
+its own.  Texts are cut here at added tokens and where that pattern always splits,
+equal parts are encoded once, and their ids are put together again.  Where the vocabulary
 numbers tokens in the order of its merges, tiktoken, which is quicker on single
 words, gives the same ids as the tokenizers library from the same file.
 """
@@ -69,16 +69,19 @@ def by_ranks(form: dict) -> tiktoken.Encoding | None:
 
 class Encoder:
     """Ids by the tokenizer that ``definition`` (the text of its JSON file)
-    describes, without special tokens."""
+    describes.  No special tokens are put around a text; added tokens that
+    stand in it, such as <|endoftext|>, get their own ids."""
 
     def __init__(self, definition: str, most_known: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         form = json.loads(self.tokenizer.to_str())
         split = form["pre_tokenizer"] or {}
         self.cuts = form["normalizer"] is None and split.get("type") == "ByteLevel" and not split.get("add_prefix_space") \
-            and split.get("use_regex", True)
+            and split.get("use_regex", True) \
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or _ONE_PIECE.fullmatch(t["content"].encode()) for t in form["added_tokens"])
+        added = sorted((t["content"].encode() for t in form["added_tokens"]), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added and self.cuts else None
         self.words = by_ranks(form) if self.cuts else None
         self.known: dict[int, list[int]] = {}
         self.most_known = most_known
@@ -101,6 +104,12 @@ class Encoder:
         data, at = text_bytes(texts)
         begin = safe_cuts(data) if self.cuts else np.zeros(len(data), bool)
         begin[at[:-1][at[:-1] < len(data)]] = True
+        raw = data.tobytes()
+        if self.added and self.added.search(raw):
+            for a, b in zip(at.tolist(), at[1:].tolist()):
+                for token in self.added.finditer(raw, a, b):
+                    begin[token.start():token.end()] = False
+                    begin[[token.start(), min(token.end(), len(data) - 1)]] = True, token.end() < len(data)
         starts = np.flatnonzero(begin)
         if not len(starts):
             return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
@@ -112,7 +121,6 @@ class Encoder:
         if len(known) > self.most_known:
             known.clear()
         new = [k for k, key in enumerate(keys) if key not in known]
-        raw = data.tobytes()
         for k, found in zip(new, self.parts([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])):
             known[keys[k]] = found
         ids = [known[key] for key in keys]

@@ -184,11 +184,10 @@ def test_cards_beside_other_numbers(spark):
 
 def test_tokens_equal_the_tokenizer(tokenizer):
     texts = ["".join(RNG.choice(" \n\t  .,'sétll12éñЖ😀!中A\r ") for _ in range(RNG.randint(0, 50))) for _ in range(3000)]
-    texts += [None, "<|endoftext|> it's"]
+    texts += [None, "<|endoftext|> it's", "end <|endoftext|> next", "a  <|endoftext|>\n\nb<|endoftext|>", "<|endof", "text|>", "<|endoftext|><|endoftext|>"]
     with open(tokenizer, encoding="utf-8") as file:
         ids, at = Encoder(file.read()).encode(pa.array(texts, pa.string()))
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     expected = [e.ids for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == expected
 
