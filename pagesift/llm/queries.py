@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table
-from . import benchmark, licenses, lines, neighbours, packing, passages, pseudonyms, quality, simhash
+from . import alignment, benchmark, licenses, lines, neighbours, packing, passages, pseudonyms, quality, search, sharding, simhash
 from . import toxicity as toxic
 
 #: Pseudonyms are linked across tables that use one key.  Set the session's
@@ -20,9 +20,9 @@ from . import toxicity as toxic
 KEY_SETTING, KEY = "pagesift.pseudonyms.key", "change-me"
 
 
-def tokenizer() -> str:
-    """The byte-level tokenizer among those in the folder TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, by default the byte-level one, in the folder TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +76,22 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_selection(spark: SparkSession, root: str) -> DataFrame:
     """Texts drawn for their likeness to those labelled good."""
     return quality.select_quality(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 texts that match each benchmark item best."""
+    return search.ranked(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer go together in each text."""
+    return alignment.aligned(table(spark, root, "documents"), tokenizer(), tokenizer("piece_bpe_32k.model"))
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each text in 40 uniformly shuffled shards of equal row counts, with
+    its size and checksum as they arrived there."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.uniform_shards(table(spark, root, "documents"), 40, as_stored=True).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -14,11 +14,11 @@ import json
 import os
 import re
 import unicodedata
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -35,6 +35,11 @@ for _c in range(0x80, 0x800):
 # Letters only, after one blank at most: ASCII, or Latin letters of two bytes.
 _ONE_PIECE = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc9][\x80-\xbf])+")
 
+# The character that a byte-level vocabulary writes for each byte.
+_AS_THEMSELVES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = {chr(c): c for c in _AS_THEMSELVES} | {chr(256 + k): c for k, c in enumerate(c for c in range(256) if c not in _AS_THEMSELVES)}
+BLANK = "\u2581"  # how SentencePiece writes a blank
+
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Whether the split pattern always splits before each byte: after a letter
@@ -59,36 +64,82 @@ def by_ranks(form: dict) -> tiktoken.Encoding | None:
     merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
     if merged != sorted(merged) or merged and merged[0] < 256:
         return None
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
-    other = [c for c in range(256) if c not in plain]
-    byte = {chr(c): c for c in plain} | {chr(256 + k): c for k, c in enumerate(other)}
     special = {t["content"] for t in form["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): k for token, k in vocab.items() if token not in special}
+    ranks = {bytes(BYTES[c] for c in token): k for token, k in vocab.items() if token not in special}
     return tiktoken.Encoding("parts", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
 
-class Encoder:
+class PartEncoder:
+    """Encodes equal parts of texts once.  A subclass says where parts begin and
+    what their ids are; it keeps the ids of ``most_known`` parts at most, and of
+    long ones none."""
+
+    def __init__(self, most_known: int = 200_000, longest: int = 64):
+        self.known: dict[int, bytes] = {}  # 32-bit ids, the most compact form
+        self.most_known, self.longest = most_known, longest
+
+    def begins(self, data: np.ndarray, at: np.ndarray, raw: bytes) -> np.ndarray:
+        """Whether a part begins at each byte."""
+        raise NotImplementedError
+
+    def parts(self, parts: list[bytes]) -> list[list[int]]:
+        """The ids of each part."""
+        raise NotImplementedError
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text start and end."""
+        data, at = text_bytes(texts)
+        raw = data.tobytes()
+        begin = self.begins(data, at, raw)
+        begin[at[:-1][at[:-1] < len(data)]] = True
+        starts = np.flatnonzero(begin)
+        if not len(starts):
+            return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
+        ends = np.append(starts[1:], len(data))
+        part, keys = pd.factorize(span_hashes(data, starts, ends))
+        first = np.zeros(len(keys), np.int64)
+        first[part[::-1]] = np.arange(len(part))[::-1]
+        keys, known = keys.tolist(), self.known
+        ids = [known.get(key) for key in keys]
+        new = [k for k, found in enumerate(ids) if found is None]
+        spans = list(zip(starts[first[new]].tolist(), ends[first[new]].tolist()))
+        if len(known) + len(new) > self.most_known:
+            known.clear()
+        for k, (a, b), found in zip(new, spans, self.parts([raw[a:b] for a, b in spans])):
+            ids[k] = np.array(found, "<i4").tobytes()
+            if b - a <= self.longest and len(known) < self.most_known:
+                known[keys[k]] = ids[k]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, offset = np.frombuffer(b"".join(ids), "<i4"), np.cumsum(size) - size
+        sizes = size[part]
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        out = flat[np.repeat(offset[part] - total[:-1], sizes) + np.arange(total[-1])]
+        return out, total[np.searchsorted(starts, at)]
+
+
+class Encoder(PartEncoder):
     """Ids by the tokenizer that ``definition`` (the text of its JSON file)
     describes.  No special tokens are put around a text; added tokens that
-    stand in it, such as <|endoftext|>, get their own ids."""
+    stand in it, such as <|endoftext|>, get their own ids, or with ``plain``
+    count as ordinary text."""
 
-    def __init__(self, definition: str, most_known: int = 400_000):
+    def __init__(self, definition: str, plain: bool = False):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = plain
         form = json.loads(self.tokenizer.to_str())
         split = form["pre_tokenizer"] or {}
         self.cuts = form["normalizer"] is None and split.get("type") == "ByteLevel" and not split.get("add_prefix_space") \
             and split.get("use_regex", True) \
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or _ONE_PIECE.fullmatch(t["content"].encode()) for t in form["added_tokens"])
-        added = sorted((t["content"].encode() for t in form["added_tokens"]), key=len, reverse=True)
+        added = sorted((t["content"].encode() for t in form["added_tokens"] if not (plain and t["special"])), key=len, reverse=True)
         self.added = re.compile(b"|".join(map(re.escape, added))) if added and self.cuts else None
         self.words = by_ranks(form) if self.cuts else None
-        self.known: dict[int, list[int]] = {}
-        self.most_known = most_known
 
     def parts(self, parts: list[bytes]) -> list[list[int]]:
-        """The ids of each part; a part of letters, with or without a blank
-        before them, is one piece for the split pattern."""
+        """A part of letters, with or without a blank before them, is one piece for
+        the split pattern."""
         ids: list[list[int] | None] = [None] * len(parts)
         if self.words:
             encode, one_piece = self.words._encode_single_piece, _ONE_PIECE.fullmatch
@@ -99,40 +150,58 @@ class Encoder:
             ids[k] = x.ids
         return ids
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where those of each text start and end."""
-        data, at = text_bytes(texts)
+    def begins(self, data: np.ndarray, at: np.ndarray, raw: bytes) -> np.ndarray:
         begin = safe_cuts(data) if self.cuts else np.zeros(len(data), bool)
         begin[at[:-1][at[:-1] < len(data)]] = True
-        raw = data.tobytes()
         if self.added and self.added.search(raw):
             for a, b in zip(at.tolist(), at[1:].tolist()):
                 for token in self.added.finditer(raw, a, b):
                     begin[token.start():token.end()] = False
                     begin[[token.start(), min(token.end(), len(data) - 1)]] = True, token.end() < len(data)
-        starts = np.flatnonzero(begin)
-        if not len(starts):
-            return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
-        ends = np.append(starts[1:], len(data))
-        part, keys = pd.factorize(span_hashes(data, starts, ends))
-        first = np.zeros(len(keys), np.int64)
-        first[part[::-1]] = np.arange(len(part))[::-1]
-        keys, known = keys.tolist(), self.known
-        if len(known) > self.most_known:
-            known.clear()
-        new = [k for k, key in enumerate(keys) if key not in known]
-        for k, found in zip(new, self.parts([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])):
-            known[keys[k]] = found
-        ids = [known[key] for key in keys]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, offset = np.fromiter(chain.from_iterable(ids), np.int64), np.cumsum(size) - size
-        sizes = size[part]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        out = flat[np.repeat(offset[part] - total[:-1], sizes) + np.arange(total[-1])]
-        return out, total[np.searchsorted(starts, at)]
+        return begin
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        out = [b""] * self.tokenizer.get_vocab_size()
+        for token, k in self.tokenizer.get_vocab().items():
+            out[k] = bytes(BYTES[c] for c in token) if all(c in BYTES for c in token) else token.encode()
+        return out
+
+
+class PieceEncoder(PartEncoder):
+    """Ids by the SentencePiece model ``model`` (the bytes of its file), for texts
+    given with the blank that the model itself would put before them."""
+
+    def __init__(self, model: bytes):
+        super().__init__()
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [self.pieces.id_to_piece(k) for k in range(self.pieces.get_piece_size())]
+        # Where no piece goes on behind a word, words are encoded on their own.
+        self.cuts = not any(BLANK in name.lstrip(BLANK) for name in names) and "".join(self.pieces.encode("a  b", out_type=str)) == f"{BLANK}a{BLANK * 2}b"
+        self.blank = [self.pieces.piece_to_id(BLANK)]
+
+    def begins(self, data: np.ndarray, at: np.ndarray, raw: bytes) -> np.ndarray:
+        begin = np.zeros(len(data), bool)
+        if self.cuts:
+            begin[1:] = (data[1:] == 32) & (data[:-1] != 32)
+        return begin
+
+    def parts(self, parts: list[bytes]) -> list[list[int]]:
+        found = self.pieces.encode([p[1:].decode() for p in parts], num_threads=1)
+        return [self.blank if p == b" " else ids for p, ids in zip(parts, found)]
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        names = [self.pieces.id_to_piece(k) for k in range(self.pieces.get_piece_size())]
+        return [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(k) else name.replace(BLANK, " ").encode() for k, name in enumerate(names)]
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, plain: bool = False) -> Encoder:
     """One encoder for each worker process."""
-    return Encoder(definition)
+    return Encoder(definition, plain)
+
+
+@functools.lru_cache(maxsize=2)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    return PieceEncoder(model)
