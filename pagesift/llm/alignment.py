@@ -32,14 +32,13 @@ NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "
 
 @dataclass
 class Aligned:
-    """The tokens of a batch: ids and last bytes of both kinds, the bytes where both end,
-    the links between them as places in the two, and the rows' ranges in each of these."""
+    """The tokens of a batch: ids of both kinds, the group each one is in, the links
+    between them as places in the two, and the rows' ranges in each of these."""
 
     a: np.ndarray
     b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
-    cuts: np.ndarray
+    a_groups: np.ndarray
+    b_groups: np.ndarray
     link_a: np.ndarray
     link_b: np.ndarray
     rows: dict[str, np.ndarray]
@@ -51,7 +50,7 @@ class Aligned:
         """SHA-256 of each row's groups, written as a1,a2|b1;a3|b2,b3."""
         ids = np.concatenate([self.a, self.b])
         side = np.repeat([0, 1], [len(self.a), len(self.b)])
-        group = np.concatenate([np.searchsorted(self.cuts, self.a_ends), np.searchsorted(self.cuts, self.b_ends)]) * 2 + side
+        group = np.concatenate([self.a_groups, self.b_groups]) * 2 + side
         order = np.argsort(group, kind="stable")
         group, ids = group[order], ids[order]
         last = np.append(group[1:] != group[:-1], True)
@@ -83,17 +82,24 @@ class Aligner:
             found.append((ids, np.diff(rows)))
         bytes_at = np.concatenate([[0], np.cumsum(np.diff(at) * good)])
         (a, b), rows = [ids[np.repeat(good, n)] for ids, n in found], {}
-        a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        first = np.searchsorted(b_ends, a_ends - self.sizes[0][a], "right")
-        links = np.searchsorted(b_ends, a_ends) - first + 1
+        a_size = self.sizes[0][a]
+        a_ends, b_ends = np.cumsum(a_size), np.cumsum(self.sizes[1][b])
+        # For each byte, how many tokens and common cuts end there or before.
+        to_a, to_b, to_cut = (np.zeros(bytes_at[-1] + 1, np.int32) for _ in range(3))
+        to_a[a_ends] = to_b[b_ends] = 1
+        np.cumsum(to_a & to_b, out=to_cut)
+        np.cumsum(to_a, out=to_a)
+        np.cumsum(to_b, out=to_b)
+        first = to_b[a_ends - a_size].astype(np.int64)
+        links = to_b[a_ends - 1] - first + 1
         before = np.concatenate([[0], np.cumsum(links)])
         link_a = np.repeat(np.arange(len(a)), links)
         link_b = np.arange(before[-1]) + np.repeat(first - before[:-1], links)
-        for name, ends in (("a", a_ends), ("b", b_ends), ("groups", cuts)):
-            rows[name] = np.searchsorted(ends, bytes_at, "right")
+        groups = to_cut[a_ends - 1], to_cut[b_ends - 1]
+        for name, count in (("a", to_a), ("b", to_b), ("groups", to_cut)):
+            rows[name] = count[bytes_at].astype(np.int64)
         rows["links"] = before[rows["a"]]
-        return Aligned(a, b, a_ends, b_ends, cuts, link_a, link_b, rows)
+        return Aligned(a, b, *groups, link_a, link_b, rows)
 
 
 def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

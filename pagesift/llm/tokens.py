@@ -14,6 +14,7 @@ import json
 import os
 import re
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -100,15 +101,18 @@ class PartEncoder:
         first = np.zeros(len(keys), np.int64)
         first[part[::-1]] = np.arange(len(part))[::-1]
         keys, known = keys.tolist(), self.known
-        ids = [known.get(key) for key in keys]
+        ids = list(map(known.get, keys))
         new = [k for k, found in enumerate(ids) if found is None]
         spans = list(zip(starts[first[new]].tolist(), ends[first[new]].tolist()))
-        if len(known) + len(new) > self.most_known:
-            known.clear()
-        for k, (a, b), found in zip(new, spans, self.parts([raw[a:b] for a, b in spans])):
-            ids[k] = np.array(found, "<i4").tobytes()
-            if b - a <= self.longest and len(known) < self.most_known:
+        found = self.parts([raw[a:b] for a, b in spans])
+        joined, end = np.fromiter(chain.from_iterable(found), "<i4").tobytes(), 0
+        room = self.most_known - len(known)  # common parts turn up early, so they are the ones kept
+        for k, (a, b), n in zip(new, spans, map(len, found)):
+            ids[k] = joined[end:end + 4 * n]
+            end += 4 * n
+            if room > 0 and b - a <= self.longest:
                 known[keys[k]] = ids[k]
+                room -= 1
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat, offset = np.frombuffer(b"".join(ids), "<i4"), np.cumsum(size) - size
         sizes = size[part]
