@@ -8,6 +8,7 @@ words that occurred before, whatever stands around the two copies.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 from ..session import stored
 from .tables import unused
 
+LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")  # what a word has; brackets and rulers alone are none
+
 
 def grams(words: list[int], gram_words: int) -> set[tuple[int, int]]:
     """First and last line of each gram of one text, from the number of words of each line."""
@@ -42,7 +45,7 @@ def runs_of(text: str, gram_words: int) -> Iterator[tuple[int, int, int]]:
     """Hash, first and last line of each gram."""
     lines = [(k, x) for k, x in enumerate(text.encode("utf-8", "replace").split(b"\n")) if x.strip()]
     hashes = [xxhash.xxh64_intdigest(x.strip()) for _, x in lines]
-    for first, last in grams([len(x.split()) for _, x in lines], gram_words):
+    for first, last in grams([sum(map(bool, map(LETTER.search, x.split()))) for _, x in lines], gram_words):
         key = hashes[first] if first == last else xxhash.xxh64_intdigest(repr(hashes[first:last + 1]))
         yield key, lines[first][0], lines[last][0]
 
@@ -64,12 +67,13 @@ def line_runs(docs: DataFrame, gram_words: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, gram_words: int = 3) -> DataFrame:
     """doc_id and ``cuts``, the line ranges (first, last) of its text that occur
-    earlier: in a text with a smaller doc_id, or further up in the same one."""
+    earlier: in a text with a smaller doc_id, or further up in the same one, where the
+    first copy must have ended."""
     runs = line_runs(docs, gram_words)
-    earliest = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
+    earliest = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("n"))
                 .where("n > 1").select("run", "origin"))
     earliest = stored(earliest, "earliest-runs")  # joined straight from storage, so Spark can split the most common runs over tasks
-    return (runs.join(earliest, "run").where(F.struct("doc_id", "first") > F.col("origin"))
+    return (runs.join(earliest, "run").where((F.col("doc_id") > F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last")))
             .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("cuts")))
 
 
@@ -90,7 +94,7 @@ def drop_repeated_lines(docs: DataFrame, gram_words: int = 3,
 
     The first copy of each run stays; every later one of at least ``gram_words``
     words goes, from end to end, down to single lines such as a footer.  Shorter
-    lines ("}", "Yes.") go only with a repeated neighbour.  Blank lines don't count and go with
+    lines ("Yes.", and all without letters or digits) go only with a repeated neighbour.  Blank lines don't count and go with
     the run around them.  Null and empty texts and rows without doc_id stay
     as they are; two rows with the same doc_id and text are no repeat of each other.
     """

@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             flat, at = encoder(definition).encode(batch.column(1))
             flat, doc_ids, rows, own = flat.astype("<u4"), batch.column(0).to_pylist(), [], []
             for row, doc_id in enumerate(doc_ids):

@@ -133,17 +133,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_chars: int = 10000) -> tuple[np.ndarray, float]:
     """Train on at most ``most_rows`` labelled texts of at most ``most_chars``
-    characters, picked by a hash of the id among those not held out.  Texts that
-    share their longest word are taken for copies of one text, and one counts.
-    Without labelled texts every text scores 0.5."""
+    characters, picked by a hash of the id among those not held out.  Of equal
+    texts one counts.  Without labelled texts every text scores 0.5."""
     sample = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
     rows = (docs.where(F.length("text") <= most_chars).select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label").toPandas()
             .sort_values(["doc_id", "text"]))  # in one order, so that training repeats exactly
-    longest = rows["text"].map(lambda x: max(x.split(), key=lambda w: (len(w), w), default=""))
-    rows = rows[~longest.duplicated()]
+    rows = rows.drop_duplicates("text")
     if not len(rows):
         return np.zeros(1, np.float32), 0.0
     return train(pa.array(rows["text"], pa.string()), rows["label"].to_numpy())

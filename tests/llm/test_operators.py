@@ -129,6 +129,13 @@ def test_single_repeated_lines(spark):
     assert got == {0: rows[0][1]} | {k: f"text {k} starts\ntext {k} goes on\n}}\ntext {k} ends" for k in range(1, 50)}
 
 
+def test_runs_that_overlap_themselves_stay(spark):
+    texts = ["def f() {\n" + "}\n" * 9 + "end of it", "la la la\n" + "a b\n" * 3 + "last line here", "1 2\n2 1\n1 2\n2 1\n1 2"]
+    rows = [(k, text, None, 1) for k, text in enumerate(texts)]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "1 2\n2 1"}
+
+
 def test_edit_distance_and_leaks(spark):
     def distance(item, text):
         row = [0] * (len(text) + 1)
