@@ -7,10 +7,12 @@ Replayed fetch rows are copies, so their compact results are deduplicated by
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_text, clean_url, nfc_array, url_slug
+from ..functions.text import absolute_url, clean_text, clean_url, nfc_array, url_slug
 from ..profile import INFO_FIELDS, Profile
 from . import extract as X
 from .html import parse_pages, spread_if_small
@@ -31,7 +33,7 @@ def first_manifest_items(items: DataFrame) -> DataFrame:
     """The manifest item with the smallest item_pos for each exact href."""
     m = F.min_by(F.struct("item_pos", "title", "image", "date", "page"), F.col("item_pos"))
     return (items.where(F.col("href").isNotNull()).groupBy("href").agg(m.alias("m"))
-            .select(F.col("href").alias("_href"), "m.title", "m.image", "m.date"))
+            .select(F.col("href").alias("_href"), "m.title", "m.image", "m.date", "m.page"))
 
 
 def with_manifest(pages: DataFrame, items: DataFrame) -> DataFrame:
@@ -52,6 +54,31 @@ def html_element_rows(fetches: DataFrame) -> DataFrame:
             .select("page_id", "pos", "end_pos", "parent_pos", "tag", "attrs", "text"))
 
 
+# -- pages that link to each other ----------------------------------------------
+
+def site_url(href: Column, profile: Profile) -> Column:
+    """The one form under which a page of the site is known: cleaned, absolute, and
+    without fragment and trailing slashes or white space; NULL for other sites."""
+    url = absolute_url(clean_url(href), profile.base_url)
+    hosts = "|".join(map(re.escape, profile.own_hosts))
+    page = F.regexp_replace(F.substring_index(url, "#", 1), r"(?U)[/\s\x1c-\x1f]+\z", "")
+    return F.when(url.rlike(rf"^https?://({hosts})([/?#]|\z)"), page)
+
+
+def crawl_frontier(fetches: DataFrame, items: DataFrame, profile: Profile) -> DataFrame:
+    """Pages of the site that stored pages link to and the manifest doesn't list: url,
+    how many pages link to it and the smallest page_id that does.
+
+    Each page sends every URL once, and links are counted per page first, so a menu
+    entry on all pages is no burden to one task."""
+    anchors = F.filter("elements", lambda e: (e["tag"] == "a") & X.has_attr(e, "href"))
+    targets = F.array_distinct(F.transform(anchors, lambda a: site_url(X.attr(a, "href"), profile)))
+    links = parsed_pages(fetches, normalize=False).select("page_id", F.col("url").alias("page_url"), F.explode(targets).alias("url"))
+    per_page = links.where("url is not null").groupBy("url", "page_url").agg(F.min("page_id").alias("page_id"))
+    found = per_page.groupBy("url").agg(F.count("*").alias("pages"), F.min("page_id").alias("first_page_id"))
+    return found.join(items.select(site_url(F.col("href"), profile).alias("url")).distinct(), "url", "left_anti")
+
+
 # -- labelled fields ------------------------------------------------------------
 
 def labelled_pair_rows(fetches: DataFrame) -> DataFrame:
@@ -180,15 +207,24 @@ def link_filter_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
             .select("page_id", "ordinal", "url", X.link_accepted(F.col("url"), profile).alias("accepted")))
 
 
+def links_of(parsed: DataFrame, profile: Profile) -> DataFrame:
+    """``parsed`` pages with link_tier and the finished link structs, without their elements."""
+    staged = parsed.withColumns({"_t1": X.container_candidates(profile), "_t2": X.heading_candidates(profile),
+                                 "_t3": X.allowlisted_candidates(profile)})
+    return X.with_links(staged, F.col("_t1"), F.col("_t2"), F.col("_t3"), profile).drop("nodes", "elements", "_t1", "_t2", "_t3")
+
+
 def page_links(fetches: DataFrame, profile: Profile) -> DataFrame:
     """Per distinct page: url, link_tier and the finished link structs."""
-    parsed = parsed_pages(fetches).select(
-        "page_id", "url", "nodes", "elements",
-        X.container_candidates(profile).alias("_t1"),
-        X.heading_candidates(profile).alias("_t2"),
-        X.allowlisted_candidates(profile).alias("_t3"))
-    out = X.with_links(parsed, F.col("_t1"), F.col("_t2"), F.col("_t3"), profile)
-    return once_per_page(out.select("page_id", "url", "link_tier", "links"))
+    return once_per_page(links_of(parsed_pages(fetches), profile).select("page_id", "url", "link_tier", "links"))
+
+
+def link_rows(pages: DataFrame) -> DataFrame:
+    """One row per link of ``pages`` (with url and links), its text cleaned; other columns pass first."""
+    keep = [c for c in pages.columns if c not in ("url", "links")]
+    return (pages.select(*keep, F.col("url").alias("page_url"), F.inline("links"))
+            .select(*keep, "page_url", "link_pos", url_slug("page_url").alias("movie_id"),
+                    clean_text("quality_group").alias("quality_group"), "resolution", "size", clean_text("label").alias("label"), "url"))
 
 
 def link_tier_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
@@ -203,10 +239,7 @@ def dedup_page_link_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
 
 
 def extract_link_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
-    pages = page_links(fetches, profile)
-    return (pages.select("page_id", url_slug("url").alias("movie_id"), F.inline("links"))
-            .select("page_id", "link_pos", "movie_id", clean_text("quality_group").alias("quality_group"),
-                    "resolution", "size", clean_text("label").alias("label"), "url"))
+    return link_rows(page_links(fetches, profile)).drop("link_tier", "page_url")
 
 
 def quality_rows(fetches: DataFrame, profile: Profile) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import strip, url_slug
+from ..functions.text import nfc, strip, url_slug
 from .ordinal import with_ordinal, with_prefix_max
 from .tables import CHUNK_SIZE, RECORD_COLUMNS
 
@@ -228,3 +228,41 @@ def links_of_records(records: DataFrame, links: DataFrame) -> DataFrame:
     """id, content_type and the number of distinct link URLs of each record."""
     counts = links.groupBy(F.col("movie_id").alias("id")).agg(F.countDistinct("url").alias("links"))
     return records.join(counts, "id", "left").select("id", "content_type", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"))
+
+
+# An episode number in a link label: the word, then white space of any kind, then digits.
+EPISODE = r"(?i)(?<![\p{L}\p{Nd}_])episode[\s\x1c-\x1f\x85\p{Z}]*0*([0-9]+)"
+
+
+def missing_episodes(records: DataFrame, links: DataFrame) -> DataFrame:
+    """For each series that states its number of episodes: how many have a link, how
+    many lack one, and the first that does.
+
+    The first gap is 1 or follows a linked number, so only these are looked at, however
+    many episodes there are."""
+    stated = strip("episodes")
+    series = (records.where((F.col("content_type") == "series") & stated.rlike(r"^[0-9]{1,9}\z"))
+              .select("id", stated.try_cast("int").alias("episodes")).where("episodes >= 1"))
+    digits = F.explode(F.regexp_extract_all("label", F.lit(EPISODE), F.lit(1))).alias("digits")
+    numbers = (links.select(F.col("movie_id").alias("id"), digits).where(F.length("digits") <= 9)
+               .select("id", F.col("digits").cast("int").alias("n")).where("n >= 1").distinct().join(series, "id"))
+    looked_at = (numbers.select("id", "episodes", "n", F.lit(True).alias("linked"))
+                 .unionByName(numbers.select("id", "episodes", (F.col("n") + 1).alias("n"), F.lit(False).alias("linked")))
+                 .unionByName(series.select("id", "episodes", F.lit(1).alias("n"), F.lit(False).alias("linked")))
+                 .where("n <= episodes").groupBy("id", "episodes", "n").agg(F.max("linked").alias("linked")))
+    linked = F.count_if("linked").cast("int")
+    return looked_at.groupBy("id", "episodes").agg(
+        linked.alias("linked"), (F.col("episodes") - linked).alias("missing"),
+        F.min(F.when(~F.col("linked"), F.col("n"))).alias("first_missing"))
+
+
+def duplicate_titles(records: DataFrame) -> DataFrame:
+    """Records that share name, year, season and content type with others: id, the
+    smallest id among them and their number.  Case, punctuation and the composed or
+    decomposed form of accents don't count in a name."""
+    text = lambda name: F.coalesce(strip(name), F.lit(""))
+    name = F.trim(F.regexp_replace(nfc(F.lower("movie_name")), r"[^\p{L}\p{M}\p{N}]+", " "))
+    keyed = (records.select("id", name.alias("name"), text("release_year").alias("year"), text("season").alias("season"), "content_type")
+             .where("name != '' AND year != ''").select("id", F.struct("name", "year", "season", "content_type").alias("title")))
+    shared = keyed.groupBy("title").agg(F.min("id").alias("group_id"), F.count("*").alias("records")).where("records > 1")
+    return keyed.join(shared, "title").select("id", "group_id", "records")

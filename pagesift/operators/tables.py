@@ -36,6 +36,10 @@ TYPED_RECORD_VALUES: tuple[str, ...] = (
 )
 LINK_VALUES: tuple[str, ...] = ("quality_group", "resolution", "size", "label")
 CHUNK_SIZE = 2000
+# Schemas of the two published tables.
+_TYPES = {"page": "int", "scraped_at": "timestamp"} | dict.fromkeys(LIST_COLUMNS.values(), "array<string>")
+PUBLISHED_RECORDS = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in ("id", *TYPED_RECORD_VALUES)) + ", inserted_at timestamp"
+PUBLISHED_LINKS = "id bigint, movie_id string, " + ", ".join(f"{c} string" for c in (*LINK_VALUES, "url"))
 
 
 def _blank_to_null(c: str) -> Column:
@@ -174,6 +178,15 @@ def upsert_links(target: DataFrame, source: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def replace_links(target: DataFrame, source: DataFrame, owners: DataFrame) -> DataFrame:
+    """New link table in which the records of ``owners`` (movie_id) have the links of
+    ``source`` and no others.  Links that stay keep their id, and an id once given to a
+    link that goes isn't given to a new one."""
+    key = ["movie_id", "url"]
+    gone = target.join(owners, "movie_id", "left_semi").select(*key).join(source.select(*key), key, "left_anti")
+    return upsert_links(target, source).join(gone, key, "left_anti").select(*target.columns)
+
+
 def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
     """Counts of what an upsert of ``source`` into ``target`` would change."""
     t = target.alias("t")

@@ -29,7 +29,7 @@ from ..operators import records as R
 from ..operators import reports as A
 from ..operators import tables as T
 from ..profile import CATALOG, Profile
-from ..session import stored, table
+from ..session import has_table, stored, table
 
 # Default run time of the extraction queries: the end of the tables' time range.
 DEFAULT_RUN_TS = "2026-09-01 00:00:00"
@@ -196,6 +196,12 @@ def extract_links(spark: SparkSession, root: str, profile: Profile = CATALOG) ->
     return P.extract_link_rows(_t(spark, root, "page_fetches"), profile)
 
 
+def link_history(spark: SparkSession, root: str, profile: Profile = CATALOG) -> DataFrame:
+    """When each link appeared on its page and when it left, over all stored snapshots."""
+    from ..operators.history import link_history as history
+    return history(_t(spark, root, "page_fetches"), profile)
+
+
 def quality_rollup(spark: SparkSession, root: str, profile: Profile = CATALOG) -> DataFrame:
     return P.quality_rows(_t(spark, root, "page_fetches"), profile)
 
@@ -405,6 +411,16 @@ def links_per_record(spark: SparkSession, root: str) -> DataFrame:
     return A.links_per_record(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"))
 
 
+def missing_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of published series that lack a download link."""
+    return A.missing_episodes(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"))
+
+
+def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Published records that describe one title under several ids."""
+    return A.duplicate_titles(_t(spark, root, "catalog_records"))
+
+
 # -- manifest and fetch history -------------------------------------------------------------
 
 def slug_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -416,6 +432,15 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
                              _t(spark, root, "page_fetches"), _t(spark, root, "catalog_records"))
 
 
+def crawl_frontier(spark: SparkSession, root: str, profile: Profile = CATALOG) -> DataFrame:
+    """Pages of the site that are linked but not listed, also written as manifest items."""
+    from ..session import scratch_path
+    from ..sources.chunks import write_target_list
+    found = stored(P.crawl_frontier(_t(spark, root, "page_fetches"), _t(spark, root, "work_items"), profile), "frontier")
+    write_target_list(found.select(F.col("url").alias("href")), scratch_path(spark, "frontier-items"))
+    return found
+
+
 def latest_page_per_url(spark: SparkSession, root: str) -> DataFrame:
     return A.latest_page_per_url(_t(spark, root, "page_fetches"))
 
@@ -466,14 +491,15 @@ def chunk_merge_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_publish_run(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Type, check and upsert merged chunk rows into a new published version."""
-    from .runs import publish
+    """Type, check and upsert merged chunk rows into a new published version.  Without
+    published tables they are the first version."""
+    from .versions import Versions
     store = _store(spark, root, "publish", with_ledger=False)
     store.consolidate()
-    merged_records, merged_links = store.merged()
-    _, _, report = publish(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"),
-                           merged_records, merged_links, f"{store.path}/published", run_ts_col(run_ts))
-    return report
+    versions = Versions(spark, f"{store.path}/published")
+    if has_table(spark, root, "catalog_records"):
+        versions.start(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"))
+    return versions.publish(*store.merged(), run_ts_col(run_ts))
 
 
 def resume_until_complete(spark: SparkSession, root: str, profile: Profile = CATALOG,
@@ -530,6 +556,23 @@ def csv_chunk_sink(spark: SparkSession, root: str) -> DataFrame:
                         scan_csv_chunks(spark, T.LINK_COLUMNS, f"{folder}/links"))
 
 
+def _page_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stored pages as a stream, file by file."""
+    # As a pattern, the path may name one file as well as a folder of part files.
+    return (spark.readStream.schema(_t(spark, root, "page_fetches").schema).option("maxFilesPerTrigger", 1)
+            .parquet(f"{root.rstrip('/')}/page_fetches.parque[t]"))
+
+
+def live_links_stream(spark: SparkSession, root: str, profile: Profile = CATALOG) -> DataFrame:
+    """Follow the stored pages as a stream and return the link table it leaves: the
+    links of each page's current body."""
+    from ..session import scratch_path
+    from ..streaming.live_links import LiveLinks
+    live = LiveLinks(spark, scratch_path(spark, "live-links"))
+    live.follow(_page_stream(spark, root), profile).awaitTermination()
+    return live.read()
+
+
 def page_stream_ingest(spark: SparkSession, root: str, profile: Profile = CATALOG,
                        run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Read stored pages as a stream and emit each pending record id once;
@@ -537,10 +580,7 @@ def page_stream_ingest(spark: SparkSession, root: str, profile: Profile = CATALO
     from ..session import scratch_path
     from ..streaming.pages import emitted_ids, start_page_stream
     path = scratch_path(spark, "stream")
-    fetches = _t(spark, root, "page_fetches")
-    # As a pattern, the path may name one file as well as a folder of part files.
-    stream = (spark.readStream.schema(fetches.schema).option("maxFilesPerTrigger", 1)
-              .parquet(f"{root.rstrip('/')}/page_fetches.parque[t]"))
+    stream = _page_stream(spark, root)
     last = _t(spark, root, "chunk_records").agg(F.max("chunk")).first()[0] or 0
     query = start_page_stream(stream.select("page_id", "url", "html"), _t(spark, root, "work_items"),
                               _t(spark, root, "done_ledger"), path, profile, run_ts_col(run_ts), after_chunk=last)

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import tables as T
 from .runs import publish
 
 
@@ -43,20 +44,26 @@ class Versions:
     def _complete(self, version: int) -> None:
         self.spark.createDataFrame([(version,)], "version int").write.mode("append").json(f"{self.path}/complete")
 
+    def write(self, records: DataFrame, links: DataFrame) -> int:
+        """Publish two whole tables as the next version, in place of any unfinished one."""
+        version = (self.current() or 0) + 1
+        records.write.mode("overwrite").parquet(f"{self.folder(version)}/records")
+        links.write.mode("overwrite").parquet(f"{self.folder(version)}/links")
+        self._complete(version)
+        return version
+
     def start(self, records: DataFrame, links: DataFrame) -> None:
         """Take over existing tables as version 1."""
         if self.current() is not None:
             raise ValueError(f"{self.path} already holds a published version")
-        records.write.mode("overwrite").parquet(f"{self.folder(1)}/records")
-        links.write.mode("overwrite").parquet(f"{self.folder(1)}/links")
-        self._complete(1)
+        self.write(records, links)
 
     def publish(self, merged_records: DataFrame, merged_links: DataFrame, run_ts: Column) -> DataFrame:
-        """Upsert merged chunk rows into the current version and publish the result
-        as the next one, in place of any unfinished one; returns the report."""
-        version = self.current()
-        if version is None:
-            raise ValueError(f"{self.path} holds no published version to start from")
-        *_, report = publish(*self.read(), merged_records, merged_links, self.folder(version + 1), run_ts)
-        self._complete(version + 1)
+        """Upsert merged chunk rows into the current version, or into empty tables if
+        there is none, and publish the result as the next one, in place of any
+        unfinished one; returns the report."""
+        version = (self.current() or 0) + 1
+        target = self.read() or [self.spark.createDataFrame([], schema) for schema in (T.PUBLISHED_RECORDS, T.PUBLISHED_LINKS)]
+        *_, report = publish(*target, merged_records, merged_links, self.folder(version), run_ts)
+        self._complete(version)
         return report
