@@ -16,6 +16,7 @@ from ..functions.text import absolute_url, clean_text, clean_url, nfc_array, url
 from ..profile import INFO_FIELDS, Profile
 from . import extract as X
 from .html import parse_pages, spread_if_small
+from .id_filter import may_be_in
 
 
 def parsed_pages(fetches: DataFrame, normalize: bool = True) -> DataFrame:
@@ -24,6 +25,18 @@ def parsed_pages(fetches: DataFrame, normalize: bool = True) -> DataFrame:
     return parse_pages(spread_if_small(scan, scan), normalize=normalize)
 
 
+def parsed_once(fetches: DataFrame, normalize: bool = True) -> DataFrame:
+    """Parse every distinct page with a body once.  Only pages that were stored more
+    than once are brought together, so use this where the results are about as large
+    as the pages; otherwise :func:`once_per_page` on the results is cheaper."""
+    copies = fetches.groupBy("page_id").count().where("count > 1").select("page_id")
+    scan = fetches.where(F.col("html").isNotNull()).select("page_id", "url", "html")
+    marked = may_be_in(scan, copies, "page_id", copies.count(), "repeated")
+    single = spread_if_small(marked.where(~F.col("repeated")).drop("repeated"), scan)
+    repeated = once_per_page(marked.where("repeated").drop("repeated"))
+    return parse_pages(single, normalize=normalize).unionByName(parse_pages(repeated, normalize=normalize))
+
+
 def once_per_page(df: DataFrame) -> DataFrame:
     """Keep one row per page_id (replayed fetches give identical rows)."""
     return df.dropDuplicates(["page_id"])
@@ -46,11 +59,11 @@ def with_manifest(pages: DataFrame, items: DataFrame) -> DataFrame:
 
 def html_element_rows(fetches: DataFrame) -> DataFrame:
     """One row per element of every distinct page, with its raw text."""
-    parsed = parsed_pages(fetches, normalize=False)
+    parsed = parsed_once(fetches, normalize=False)
     rows = parsed.select("page_id", F.transform("elements", lambda e: F.struct(
         e["pos"].alias("pos"), e["end_pos"].alias("end_pos"), e["parent_pos"].alias("parent_pos"),
         e["tag"].alias("tag"), e["attrs"].alias("attrs"), X.raw_text(e).alias("text"))).alias("els"))
-    return (once_per_page(rows).select("page_id", F.inline("els"))
+    return (rows.select("page_id", F.inline("els"))
             .select("page_id", "pos", "end_pos", "parent_pos", "tag", "attrs", "text"))
 
 
@@ -194,9 +207,12 @@ def allowlisted_link_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
 
 
 def heading_fill_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
-    t1 = _candidate_rows(fetches, X.container_candidates(profile)).withColumn("tier", F.lit(1))
-    t2 = _candidate_rows(fetches, X.heading_candidates(profile)).withColumn("tier", F.lit(2))
-    return t1.unionByName(t2).select("page_id", "tier", "ordinal", "quality_group")
+    def groups(tier: int, candidates: Column) -> Column:
+        return F.transform(candidates, lambda c, i: F.struct(F.lit(tier).alias("tier"), i.alias("ordinal"), c["quality_group"].alias("quality_group")))
+
+    both = F.concat(groups(1, X.container_candidates(profile)), groups(2, X.heading_candidates(profile)))
+    rows = once_per_page(parsed_pages(fetches).select("page_id", both.alias("both")))
+    return rows.select("page_id", F.inline("both")).withColumn("quality_group", clean_text("quality_group"))
 
 
 def link_filter_rows(fetches: DataFrame, profile: Profile) -> DataFrame:

@@ -15,6 +15,7 @@ from ..profile import INFO_FIELDS, Profile
 from ..session import stored
 from . import extract as X
 from .html import parse_pages, spread_if_small
+from .id_filter import may_be_in
 from .pages import final_cover, final_date, final_title, once_per_page
 from .tables import LINK_COLUMNS, RECORD_COLUMNS
 
@@ -68,18 +69,19 @@ def attach_pages(work: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def bodies_for(attached: DataFrame, fetches: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Stored bodies of the attached items' page_ids (each page read once).
+    """Stored bodies of the attached items' page_ids, filtered where they are read, so
+    that no body is shuffled.
 
-    When the chosen page set is at most ``broadcast_rows`` it is broadcast to
-    the page scan, so bodies are filtered where they are read; otherwise both
-    sides are shuffled on page_id.  ``fetches`` must be a plain scan."""
+    A page set of at most ``broadcast_rows`` is broadcast to the page scan.  A larger
+    one becomes a filter of fixed size, which lets some other pages pass: join what is
+    made of the bodies with the page_ids.  ``fetches`` must be a plain scan."""
     wanted = attached.where(F.col("page_id").isNotNull()).select("page_id").distinct()
     n = wanted.count()
     scan = fetches.select("page_id", "url", "html")
     if n == 0:
         return scan.limit(0)
     if n > broadcast_rows:
-        return scan.join(wanted, "page_id", "left_semi")
+        return spread_if_small(may_be_in(scan, wanted, "page_id", n).where("wanted").drop("wanted"), scan)
     return spread_if_small(scan.join(F.broadcast(wanted), "page_id", "left_semi"), scan)
 
 

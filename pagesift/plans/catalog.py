@@ -583,6 +583,7 @@ def page_stream_ingest(spark: SparkSession, root: str, profile: Profile = CATALO
     stream = _page_stream(spark, root)
     last = _t(spark, root, "chunk_records").agg(F.max("chunk")).first()[0] or 0
     query = start_page_stream(stream.select("page_id", "url", "html"), _t(spark, root, "work_items"),
-                              _t(spark, root, "done_ledger"), path, profile, run_ts_col(run_ts), after_chunk=last)
+                              _t(spark, root, "done_ledger"), path, profile, run_ts_col(run_ts), after_chunk=last,
+                              stored_pages=_t(spark, root, "page_fetches"))
     query.awaitTermination()
     return emitted_ids(spark, path)

@@ -41,9 +41,10 @@ def _emitted_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str, profile: Profile,
-                  run_ts: Column, after_chunk: int = 0) -> None:
+                  run_ts: Column, after_chunk: int = 0, turns: DataFrame | None = None) -> None:
     """Emit, extract and record one micro-batch of page rows.  Its chunks are
-    numbered after those of earlier batches, or else after ``after_chunk``."""
+    numbered after those of earlier batches, or else after ``after_chunk``.  With
+    ``turns`` (id, page_id), an id waits for the page it names."""
     spark = batch.sparkSession
     # One row per pending url (an id is a function of its url), so a url
     # listed many times does not multiply the page rows it meets.
@@ -54,6 +55,8 @@ def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str
     # Only a failure flag travels with the choice, not the body.
     hits = (rows.select("page_id", "url", F.col("html").isNull().alias("failed"))
             .join(targets, "url").join(_emitted_before(spark, path, batch_id), "id", "left_anti"))
+    if turns is not None:
+        hits = hits.join(turns, ["id", "page_id"], "left_semi")
     first = F.min_by(F.struct("page_id", "url", "failed"), F.col("page_id"))
     chosen = hits.groupBy("id").agg(first.alias("f")).select("id", "f.page_id", "f.url", "f.failed")
     chosen = chosen.withColumn("batch", F.lit(batch_id)).persist()
@@ -91,16 +94,25 @@ def process_batch(batch: DataFrame, batch_id: int, pending: DataFrame, path: str
 
 
 def start_page_stream(pages: DataFrame, items: DataFrame, ledger: DataFrame, path: str, profile: Profile,
-                      run_ts: Column, available_now: bool = True, after_chunk: int = 0) -> StreamingQuery:
+                      run_ts: Column, available_now: bool = True, after_chunk: int = 0,
+                      stored_pages: DataFrame | None = None) -> StreamingQuery:
     """Start ingesting a streaming DataFrame of page rows (page_id, url, html).
 
     ``items`` and ``ledger`` are static; output and the checkpoint live under
     ``path``.  With ``available_now`` the query processes what is there and
-    stops; a restart resumes from the checkpoint."""
+    stops; a restart resumes from the checkpoint.
+
+    Files may hold the pages in another order than they arrived in.  Where all of
+    them are stored already, give their page_id and url as ``stored_pages``: the
+    first page of each id is then chosen from these two columns beforehand."""
     pending = stored(R.pending_work(items, ledger), "pending")
+    turns = None
+    if stored_pages is not None:
+        urls = pending.select(F.col("href").alias("url"), "id").distinct()
+        turns = stored(stored_pages.select("page_id", "url").join(urls, "url").groupBy("id").agg(F.min("page_id").alias("page_id")), "turns")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, pending, path, profile, run_ts, after_chunk)
+        process_batch(batch, batch_id, pending, path, profile, run_ts, after_chunk, turns)
 
     writer = pages.writeStream.foreachBatch(sink).option("checkpointLocation", f"{path}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

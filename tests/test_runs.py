@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagesift.operators import records as R
 from pagesift.plans.runs import ChunkStore, detail_ingest, extraction_run, publish, resume_until_complete
-from pagesift.sources.chunks import read_csv_chunks, read_manifest, validate_manifest
+from pagesift.sources.chunks import export_csv_chunks, read_csv_chunks, read_manifest, scan_csv_chunks, validate_manifest
 
 from .test_extract_pages import FULL_HREF, FULL_PAGE, PROFILE, fetches, items
 
@@ -136,3 +136,21 @@ def test_manifest_formats_and_fallback(spark, scratch):
     assert read_manifest(spark, broken).count() == 0
     good, bad = validate_manifest(read_manifest(spark, array_path))
     assert good.count() == 1 and bad.first()["reason"] == "missing href"
+
+
+def test_manifest_with_a_broken_later_line_falls_back(spark, scratch):
+    good = [json.dumps({"href": f"https://catalog.example.com/{k}"}) for k in range(300)]
+    paths = [os.path.join(scratch, name) for name in ("first.json", "second.json")]
+    for path, lines in zip(paths, ([*good[:250], '{"href": "cut of', *good[250:]], good[:40])):
+        with open(path, "w", encoding="utf-8") as file:
+            file.write("\n".join(lines))
+    assert read_manifest(spark, *paths).count() == 40
+    assert read_manifest(spark, paths[0]).count() == 0
+
+
+def test_exported_chunks_can_be_added_to(spark, scratch):
+    rows = spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], "id string, chunk int, seq int")
+    for _ in range(2):
+        export_csv_chunks(rows, ("id",), ["seq"], os.path.join(scratch, "csv"))
+    got = scan_csv_chunks(spark, ("id",), os.path.join(scratch, "csv")).collect()
+    assert sorted(map(tuple, got)) == [("a", 1), ("a", 1), ("b", 2), ("b", 2)]

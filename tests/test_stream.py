@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
+from pagesift.plans import catalog
 from pagesift.streaming.pages import emitted_ids, start_page_stream
 
+from .conftest import data_root
+from .helpers import rows_of
 from .test_extract_pages import FULL_HREF, FULL_PAGE, PROFILE, items
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -41,3 +45,11 @@ def test_first_arrival_wins_and_restart_adds_nothing(spark, scratch):
     assert got == {"12-red-fox": (2, ""), "x": (1, "fetch_failed")}
     _run(spark, pages_dir, it, ledger, out)
     assert emitted_ids(spark, out).count() == 2
+
+
+def test_files_in_any_order_give_the_first_arrivals(spark, scratch):
+    root = data_root("odd")
+    shutil.copytree(root, f"{scratch}/tables")
+    os.rename(f"{scratch}/tables/page_fetches.parquet", f"{scratch}/pages.parquet")
+    spark.read.parquet(f"{scratch}/pages.parquet").repartition(4, F.xxhash64("page_id", "html")).write.parquet(f"{scratch}/tables/page_fetches.parquet")
+    assert rows_of(catalog.page_stream_ingest(spark, f"{scratch}/tables")) == rows_of(catalog.page_stream_ingest(spark, root))
