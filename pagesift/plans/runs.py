@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,20 +96,50 @@ class ChunkStore:
         (self.spark.createDataFrame([(run, "committed")], "run int, state string").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{self.path}/commits"))
 
+    # -- merged tables --------------------------------------------------------------
+    # The first row of an id (or link URL) wins, and later runs only have later rows.
+    # So a run adds the rows whose keys are new and leaves all others alone; run 0 is the base.
+    def _last_merged(self) -> int:
+        try:
+            done = self.spark.read.schema("run int").json(f"{self.path}/merged/complete")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1
+        return done.agg(F.max("run")).first()[0]
+
+    def _merged(self, kind: str, last: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/merged/{kind}").where(F.col("run") <= last).drop("run")
+
+    def _run_rows(self, kind: str, run: int) -> DataFrame:
+        columns, keys = (T.RECORD_COLUMNS, ("chunk", "seq")) if kind == "records" else (T.LINK_COLUMNS, ("chunk", "seq", "link_pos"))
+        if run == 0:
+            return self._union(self.base_records if kind == "records" else self.base_links, None, columns, keys)
+        rows = read_csv_chunks(self.spark, f"{self.path}/chunks", kind, ("run",))
+        return rows.where(F.col("run") == run).select(*columns, *keys)
+
     def consolidate(self) -> DataFrame:
-        """Overwrite the merged record and link tables; report their sizes."""
-        merged_records = T.dedup_records(self.records())
-        merged_links = T.dedup_links(self.links())
-        merged_records.write.mode("overwrite").parquet(f"{self.path}/merged/records")
-        merged_links.write.mode("overwrite").parquet(f"{self.path}/merged/links")
-        rec = self.spark.read.parquet(f"{self.path}/merged/records")
-        lnk = self.spark.read.parquet(f"{self.path}/merged/links")
-        return (rec.agg(F.count("*").alias("rows")).select(F.lit("records").alias("kind"), "rows")
-                .unionByName(lnk.agg(F.count("*").alias("rows")).select(F.lit("links").alias("kind"), "rows")))
+        """Bring the merged record and link tables up to date; report their sizes."""
+        last = self._last_merged()
+        for run in [0, *self.committed_runs()]:
+            if run <= last:
+                continue
+            for kind, key, merge in (("records", "id", T.dedup_records), ("links", "url", T.dedup_links)):
+                new = merge(self._run_rows(kind, run))
+                if last >= 0:
+                    blank = F.coalesce(F.col(key), F.lit("")) == ""
+                    known = self._merged(kind, last).select(key)
+                    new = new.where(~blank).join(known, key, "left_anti").select(*new.columns).unionByName(new.where(blank))
+                new.write.mode("overwrite").parquet(f"{self.path}/merged/{kind}/run={run}")
+            self.spark.createDataFrame([(run,)], "run int").coalesce(1).write.mode("append").json(f"{self.path}/merged/complete")
+            last = run
+        sizes = [table.agg(F.count("*").alias("rows")).select(F.lit(kind).alias("kind"), "rows")
+                 for kind, table in zip(("records", "links"), self.merged())]
+        return sizes[0].unionByName(sizes[1])
 
     def merged(self) -> tuple[DataFrame, DataFrame]:
-        return (self.spark.read.parquet(f"{self.path}/merged/records"),
-                self.spark.read.parquet(f"{self.path}/merged/links"))
+        last = self._last_merged()
+        return self._merged("records", last), self._merged("links", last)
 
 
 RUN_REPORT = "pending bigint, ok bigint, err bigint, skip bigint"
@@ -127,7 +158,7 @@ def _run_counts(records: DataFrame) -> DataFrame:
 def extraction_run(store: ChunkStore, work: DataFrame, fetches: DataFrame, profile: Profile,
                    run_ts: Column, limit: int | None = None) -> DataFrame:
     """One run over ``work`` (items with item_pos, href, id and manifest
-    fields): extract, append chunks, append the ledger after the data, commit
+    fields, with their pages if these are chosen already): extract, append chunks, append the ledger after the data, commit
     and consolidate.  With ``limit`` only the first items by item_pos run.
     Returns the run's (pending, ok, err, skip) as a one-row DataFrame."""
     spark = store.spark
@@ -140,7 +171,7 @@ def extraction_run(store: ChunkStore, work: DataFrame, fetches: DataFrame, profi
     run = store.next_run()
     start = T.chunk_start(store.records())
     slots = T.chunk_assign(work.select("item_pos"), start)
-    attached = R.attach_pages(work, fetches)
+    attached = work if "status" in work.columns else R.attach_pages(work, fetches)
     recs = R.records_for(attached, fetches, profile, run_ts).join(slots, "item_pos")
     recs = stored(recs.withColumn("run", F.lit(run)), "run-records")
     links = R.link_rows_of(recs.select("run", "chunk", "seq", "id", "links")).select(
@@ -186,8 +217,9 @@ def resume_until_complete(store: ChunkStore, items: DataFrame, fetches: DataFram
     rows = []
     run_no = 0
     before = None
+    attached = stored(R.attach_pages(R.pending_work(items, store.ledger()), fetches), "pages-of-pending")  # chosen once for all runs
     while True:
-        pending = R.pending_work(items, store.ledger())
+        pending = attached.join(store.ledger(), "id", "left_anti")
         left = pending.count()
         if left == 0:
             break

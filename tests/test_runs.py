@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
 from pyspark.sql import functions as F
 
 from pagesift.operators import records as R
+from pagesift.operators import tables as T
 from pagesift.plans.runs import ChunkStore, detail_ingest, extraction_run, publish, resume_until_complete
+from pagesift.session import table
 from pagesift.sources.chunks import export_csv_chunks, read_csv_chunks, read_manifest, scan_csv_chunks, validate_manifest
 
+from .conftest import data_root
+from .helpers import rows_of
 from .test_extract_pages import FULL_HREF, FULL_PAGE, PROFILE, fetches, items
 
 def ts():
@@ -154,3 +159,17 @@ def test_exported_chunks_can_be_added_to(spark, scratch):
         export_csv_chunks(rows, ("id",), ["seq"], os.path.join(scratch, "csv"))
     got = scan_csv_chunks(spark, ("id",), os.path.join(scratch, "csv")).collect()
     assert sorted(map(tuple, got)) == [("a", 1), ("a", 1), ("b", 2), ("b", 2)]
+
+
+def test_a_run_adds_only_new_keys_to_the_merged_tables(spark, scratch):
+    """The merged tables equal a merge of all chunks, and earlier parts aren't written again."""
+    it, f = _inputs(spark)
+    root = data_root("odd")
+    base = [table(spark, root, name) for name in ("chunk_records", "chunk_links")]
+    store = ChunkStore(spark, os.path.join(scratch, "store"), *base)
+    store.consolidate()
+    files = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{store.path}/merged/*/run=*/*.parquet")}
+    resume_until_complete(store, it, f, PROFILE, ts(), budget=2)
+    assert files and all(os.stat(p).st_mtime_ns == changed for p, changed in files.items())
+    for merged, rows, merge in zip(store.merged(), (store.records(), store.links()), (T.dedup_records, T.dedup_links)):
+        assert rows_of(merged) == rows_of(merge(rows).select(*merged.columns))
