@@ -190,8 +190,9 @@ def detail_ingest(store: ChunkStore, items: DataFrame, fetches: DataFrame, profi
     """Resumable run over the manifest: items with an href that the ledger has
     not finished (repeats kept).  Items without a usable href are written to
     ``rejected_items`` with the reason."""
-    validate_manifest(items)[1].write.mode("overwrite").parquet(f"{store.path}/rejected_items")
-    work = R.pending_work(items, store.ledger())
+    usable, rejected = validate_manifest(items)
+    rejected.write.mode("overwrite").parquet(f"{store.path}/rejected_items")
+    work = R.pending_work(usable, store.ledger())
     return extraction_run(store, work, fetches, profile, run_ts, limit)
 
 
@@ -199,8 +200,9 @@ def targeted_reprocess(store: ChunkStore, targets: DataFrame, fetches: DataFrame
                        run_ts: Column) -> tuple[DataFrame, bool]:
     """Run over a target list, ignoring the ledger.  Returns the report and
     whether the list may be retired (nothing was skipped)."""
-    work = R.targeted_work(targets)
-    validate_manifest(targets)[1].write.mode("overwrite").parquet(f"{store.path}/rejected_items")
+    usable, rejected = validate_manifest(targets)
+    rejected.write.mode("overwrite").parquet(f"{store.path}/rejected_items")
+    work = R.targeted_work(usable)
     report = extraction_run(store, work, fetches, profile, run_ts)
     retire = report.first()["skip"] == 0
     if retire:

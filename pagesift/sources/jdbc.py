@@ -1,39 +1,44 @@
 """Load published tables into a relational database through JDBC.
 
 Spark's JDBC writer has no upsert mode, so each table is bulk-written into a
-staging table in batches of ``batch_size`` rows and then merged into the
+staging table of its own name in batches of ``batch_size`` rows and then merged into the
 target with one set-based statement run inside the database (PostgreSQL
 dialect: ``INSERT ... ON CONFLICT``).  Records are loaded before links.
-Connection settings come from the caller; there is no default.
+Connection settings and table names come from the caller; there is no default.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD_DDL = """
-CREATE TABLE IF NOT EXISTS {t} (
-  id TEXT PRIMARY KEY, href TEXT, title TEXT, cover_image TEXT, date_posted TEXT, page INTEGER,
-  content_type TEXT, movie_name TEXT, release_year TEXT, format TEXT, size TEXT, original_lang TEXT,
-  quality TEXT, genres JSONB DEFAULT '[]', cast_list JSONB DEFAULT '[]', imdb_rating TEXT, season TEXT,
-  episodes TEXT, synopsis TEXT, categories JSONB DEFAULT '[]', screenshots JSONB DEFAULT '[]',
-  watch_online TEXT, scraped_at TIMESTAMPTZ, detail_error TEXT, inserted_at TIMESTAMPTZ DEFAULT now())
-"""
-LINK_DDL = """
-CREATE TABLE IF NOT EXISTS {t} (
-  id SERIAL PRIMARY KEY, movie_id TEXT NOT NULL REFERENCES {r}(id) ON DELETE CASCADE,
-  quality_group TEXT, resolution TEXT, size TEXT, label TEXT, url TEXT, UNIQUE (movie_id, url))
-"""
-LIST_COLUMNS = ("genres", "cast_list", "categories", "screenshots")
-RECORD_VALUES = ("href", "title", "cover_image", "date_posted", "page", "content_type", "movie_name",
-                 "release_year", "format", "size", "original_lang", "quality", "genres", "cast_list",
-                 "imdb_rating", "season", "episodes", "synopsis", "categories", "screenshots",
-                 "watch_online", "scraped_at", "detail_error")
-LINK_VALUES = ("quality_group", "resolution", "size", "label")
+from ..operators.tables import LINK_VALUES, LIST_COLUMNS, TYPED_RECORD_VALUES
+
+LISTS = tuple(LIST_COLUMNS.values())
+DATABASE_TYPES = {"page": "INTEGER", "scraped_at": "TIMESTAMPTZ"} | dict.fromkeys(LISTS, "JSONB DEFAULT '[]'")
+
 
+def create_statements(records_table: str, links_table: str) -> list[str]:
+    """Both target tables, with the keys that the merges rely on."""
+    values = [f"{c} {DATABASE_TYPES.get(c, 'TEXT')}" for c in TYPED_RECORD_VALUES]
+    record = ["id TEXT PRIMARY KEY", *values, "inserted_at TIMESTAMPTZ DEFAULT now()"]
+    link = ["id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY", f"movie_id TEXT NOT NULL REFERENCES {records_table} ON DELETE CASCADE",
+            *[f"{c} TEXT" for c in LINK_VALUES], "url TEXT", "UNIQUE (movie_id, url)"]
+    return [f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)})" for name, columns in ((records_table, record), (links_table, link))]
 
-def _execute(spark, url: str, properties: dict[str, str], statements: list[str]) -> None:
+
+def merge_statement(table: str, staging: str, keys: tuple[str, ...], values: tuple[str, ...]) -> str:
+    """Insert the staged rows; where the key is there already, overwrite all values."""
+    columns = (*keys, *values)
+    staged = [f"CAST({c} AS JSONB)" if c in LISTS else c for c in columns]
+    return (f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(staged)} FROM {staging} WHERE true "
+            f"ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {', '.join(f'{c} = EXCLUDED.{c}' for c in values)}")
+
+
+def _execute(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str]) -> None:
+    """Run the statements in one transaction."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -49,38 +54,20 @@ def _execute(spark, url: str, properties: dict[str, str], statements: list[str])
         conn.close()
 
 
-def jdbc_sink(records: DataFrame, links: DataFrame, url: str, properties: dict[str, str],
-              records_table: str = "movies", links_table: str = "movie_downloads",
-              batch_size: int = 1000) -> None:
+def jdbc_sink(records: DataFrame, links: DataFrame, url: str, properties: dict[str, str], records_table: str,
+              links_table: str, batch_size: int = 1000) -> None:
     """Upsert the record table, then the link table, into the database."""
     spark = records.sparkSession
-    _execute(spark, url, properties, [RECORD_DDL.format(t=records_table),
-                                      LINK_DDL.format(t=links_table, r=records_table)])
-    staged = records.select("id", *[F.to_json(c).alias(c) if c in LIST_COLUMNS else F.col(c)
-                                    for c in RECORD_VALUES])
-    (staged.write.mode("overwrite").option("batchsize", batch_size)
-     .jdbc(url, f"{records_table}_staging", properties=properties))
-    casts = {c: f"CAST(s.{c} AS JSONB)" for c in LIST_COLUMNS}
-    cols = ", ".join(("id",) + RECORD_VALUES)
-    vals = ", ".join(["s.id"] + [casts.get(c, f"s.{c}") for c in RECORD_VALUES])
-    sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in RECORD_VALUES)
-    _execute(spark, url, properties, [
-        f"INSERT INTO {records_table} ({cols}) SELECT {vals} FROM {records_table}_staging s "
-        f"ON CONFLICT (id) DO UPDATE SET {sets}",
-        f"DROP TABLE {records_table}_staging"])
-    (links.select("movie_id", *LINK_VALUES, "url").write.mode("overwrite").option("batchsize", batch_size)
-     .jdbc(url, f"{links_table}_staging", properties=properties))
-    lcols = ", ".join(("movie_id",) + LINK_VALUES + ("url",))
-    lsets = ", ".join(f"{c} = EXCLUDED.{c}" for c in LINK_VALUES)
-    _execute(spark, url, properties, [
-        f"INSERT INTO {links_table} ({lcols}) SELECT {lcols} FROM {links_table}_staging "
-        f"ON CONFLICT (movie_id, url) DO UPDATE SET {lsets}",
-        f"DROP TABLE {links_table}_staging"])
-
-
-def links_per_record(spark, url: str, properties: dict[str, str], records_table: str = "movies",
-                     links_table: str = "movie_downloads") -> DataFrame:
+    _execute(spark, url, properties, create_statements(records_table, links_table))
+    listed = records.withColumns({c: F.to_json(c) for c in LISTS})
+    for df, table, keys, values in ((listed, records_table, ("id",), TYPED_RECORD_VALUES), (links, links_table, ("movie_id", "url"), LINK_VALUES)):
+        staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+        df.select(*keys, *values).write.option("batchsize", batch_size).jdbc(url, staging, properties=properties)
+        _execute(spark, url, properties, [merge_statement(table, staging, keys, values), f"DROP TABLE {staging}"])
+
+
+def links_per_record(spark: SparkSession, url: str, properties: dict[str, str], records_table: str, links_table: str) -> DataFrame:
     """Read back (id, links): link rows per loaded record."""
-    query = (f"(SELECT r.id, COUNT(l.id) AS links FROM {records_table} r LEFT JOIN {links_table} l "
-             f"ON l.movie_id = r.id GROUP BY r.id) AS loaded")
-    return spark.read.jdbc(url, query, properties=properties)
+    loaded = (f"(SELECT r.id, count(l.id) AS links FROM {records_table} r LEFT JOIN {links_table} l ON l.movie_id = r.id "
+              "GROUP BY r.id) AS loaded")
+    return spark.read.jdbc(url, loaded, properties=properties)
