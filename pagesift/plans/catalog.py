@@ -30,6 +30,8 @@ from ..operators import reports as A
 from ..operators import tables as T
 from ..profile import CATALOG, Profile
 from ..session import has_table, stored, table
+from .runs import ChunkStore
+from .versions import Versions
 
 # Default run time of the extraction queries: the end of the tables' time range.
 DEFAULT_RUN_TS = "2026-09-01 00:00:00"
@@ -458,9 +460,8 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 # (spark.checkpoint.dir) and adopts the given chunk tables and ledger as the
 # state that earlier runs left.
 
-def _store(spark: SparkSession, root: str, purpose: str, with_ledger: bool = True):
+def _store(spark: SparkSession, root: str, purpose: str, with_ledger: bool = True) -> ChunkStore:
     from ..session import scratch_path
-    from .runs import ChunkStore
     return ChunkStore(spark, scratch_path(spark, purpose),
                       base_records=_t(spark, root, "chunk_records"), base_links=_t(spark, root, "chunk_links"),
                       base_ledger=_t(spark, root, "done_ledger") if with_ledger else None)
@@ -490,16 +491,20 @@ def chunk_merge_run(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, root, "merge", with_ledger=False).consolidate()
 
 
+def _publish(spark: SparkSession, root: str, store: ChunkStore, run_ts: str) -> DataFrame:
+    """Publish the store's merged rows as the version that follows the published tables."""
+    versions = Versions(spark, f"{store.path}/published")
+    if has_table(spark, root, "catalog_records"):
+        versions.start(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"))
+    return versions.publish(*store.merged(), run_ts_col(run_ts))
+
+
 def catalog_publish_run(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Type, check and upsert merged chunk rows into a new published version.  Without
     published tables they are the first version."""
-    from .versions import Versions
     store = _store(spark, root, "publish", with_ledger=False)
     store.consolidate()
-    versions = Versions(spark, f"{store.path}/published")
-    if has_table(spark, root, "catalog_records"):
-        versions.start(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"))
-    return versions.publish(*store.merged(), run_ts_col(run_ts))
+    return _publish(spark, root, store, run_ts)
 
 
 def resume_until_complete(spark: SparkSession, root: str, profile: Profile = CATALOG,
@@ -515,14 +520,11 @@ def ingest_and_publish(spark: SparkSession, root: str, profile: Profile = CATALO
                        run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Nightly job: extract pending pages, consolidate, publish; returns the
     verification report of the new published tables."""
-    from .runs import detail_ingest, publish
+    from .runs import detail_ingest
     store = _store(spark, root, "nightly")
     detail_ingest(store, _t(spark, root, "work_items"), _t(spark, root, "page_fetches"), profile,
                   run_ts_col(run_ts))
-    merged_records, merged_links = store.merged()
-    _, _, report = publish(_t(spark, root, "catalog_records"), _t(spark, root, "catalog_links"),
-                           merged_records, merged_links, f"{store.path}/published", run_ts_col(run_ts))
-    return report
+    return _publish(spark, root, store, run_ts)
 
 
 def ledger_append(spark: SparkSession, root: str, profile: Profile = CATALOG,
