@@ -28,8 +28,9 @@ NUMBER = r"\d{3}-\d\d-\d{4}(?![\d-])"
 #: Numbers side by side, among which a card number may stand.
 CARD = rf"\d(?:\d|[ -](?!{EMAIL}|{ADDRESS}|{DAY}|{NUMBER})\d){{12,}}+"
 WALK = 100  # a pseudonym is permuted again until it reads like its value, which takes a few turns
-#: All formats; the first that matches at a place counts.
-VALUE = rf"(?<![A-Za-z0-9._%+-])(?:{EMAIL}|{ADDRESS}|{DAY}|{PHONE}|{NUMBER}|{CARD})"
+#: All formats; the first that matches at a place counts.  Numbers may follow a dot, dash
+#: or underscore ("no.4111...", "id_4111..."), but not within a longer number.
+VALUE = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![A-Za-z0-9+])(?<!\d[.-])(?:{ADDRESS}|{DAY}|{PHONE}|{NUMBER}|{CARD})"
 
 
 def permuted(symbols: Column, sizes: Column, kind: str, key: str, back: bool = False) -> Column:

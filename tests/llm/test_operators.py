@@ -189,6 +189,18 @@ def test_cards_beside_other_numbers(spark):
         assert sorted(pseudonyms.pseudonymized(new, key, back=True).drop("replaced").collect()) == sorted(docs.collect())
 
 
+def test_numbers_behind_a_dot_or_underscore(spark):
+    # Invented numbers with the well-known test card.
+    values = ["4111111111111111", "123-45-6789", "+1 212 555 0199", "10.20.30.40", "31.12.1999"]
+    rows = [(k, before + value + after, None, 1) for k, (before, value, after) in enumerate(
+        (b, v, a) for b in ("card no.", "id_", "tel.", "x -", "a.b@example.com ") for v in values for a in ("", ".", "_x"))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    new = pseudonyms.pseudonymized(docs, "key").drop("replaced")
+    texts = {r["doc_id"]: r["text"] for r in new.collect()}
+    assert not [row for row in rows if any(v in texts[row[0]] for v in values)]
+    assert sorted(pseudonyms.pseudonymized(new, "key", back=True).drop("replaced").collect()) == sorted(docs.collect())
+
+
 def test_tokens_equal_the_tokenizer(tokenizer):
     texts = ["".join(RNG.choice(" \n\t  .,'sétll12éñЖ😀!中A\r ") for _ in range(RNG.randint(0, 50))) for _ in range(3000)]
     texts += [None, "<|endoftext|> it's", "end <|endoftext|> next", "a  <|endoftext|>\n\nb<|endoftext|>", "<|endof", "text|>", "<|endoftext|><|endoftext|>"]
