@@ -108,6 +108,21 @@ def line_pair_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
     return once_per_page(rows).select("page_id", F.inline("lines")).select("page_id", "pos", "line_no", "key", "value")
 
 
+def unknown_labels(fetches: DataFrame, profile: Profile) -> DataFrame:
+    """Labels with a value that the profile's aliases don't name: on how many pages each
+    occurs, with how many different values, and the smallest page_id that has it."""
+    pairs = F.transform(X.labelled_pairs(), lambda c: F.struct(c["key"], c["value"]))
+    lines = F.transform(X.line_pairs(), lambda c: F.struct(c["key"], c["value"]))
+    named = F.exists("pairs", lambda c: (X.field_of(c["key"], profile) == "movie_name") & (c["value"] != ""))
+    staged = parsed_pages(fetches, normalize=False).select("page_id", "url", pairs.alias("pairs"), lines.alias("lines"))
+    found = staged.select("page_id", "url", F.inline(F.when(F.coalesce(named, F.lit(False)), F.col("pairs")).otherwise(F.concat("pairs", "lines"))))
+    label = F.regexp_replace(F.lower(clean_text("key")), r":+\z", "")
+    cleaned = found.select("page_id", "url", label.alias("label"), clean_text("value").alias("value"))
+    return (cleaned.where((F.col("label") != "") & (F.col("value") != "") & ~F.col("label").isin([k for k, _ in profile.aliases]))
+            .groupBy("label").agg(F.count_distinct("url").alias("pages"), F.count_distinct("value").alias("values"),
+                                  F.min("page_id").alias("first_page_id")))
+
+
 def info_field_rows(fetches: DataFrame, profile: Profile) -> DataFrame:
     info = X.with_info(parsed_pages(fetches), profile)
     out = info.select("page_id", *[clean_text(f).alias(f) for f in INFO_FIELDS])

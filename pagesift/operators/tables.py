@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_iso_timestamp, pipe_to_array, safe_int, strip, url_slug
+from ..functions.text import clean_url, parse_iso_timestamp, pipe_to_array, safe_int, strip, url_slug
+from ..session import stored
+from .id_filter import may_be_in
 from .ordinal import with_ordinal
 
 # Flat record columns, in chunk-file order.
@@ -204,6 +206,61 @@ def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+def published_changes(old: DataFrame, new: DataFrame, old_links: DataFrame, new_links: DataFrame) -> DataFrame:
+    """One row for each record, and each pair of movie_id and url, that is new or has other
+    values than before: kind, id, url, op ('insert' or 'update'), the names of the
+    ``changed`` columns, and the new row in ``record`` or ``link``.  Of a pair stored
+    several times, a column has changed if it has in any of its rows."""
+    def changes(before: DataFrame, after: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        rows = after.select("id", F.struct(*after.columns).alias("now")).join(
+            before.select("id", F.struct(*before.columns).alias("was")), "id", "left")
+        differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"was.{c}")), F.lit(c)) for c in columns]
+        is_new = F.col("was").isNull()
+        return rows.select("now", F.when(is_new, "insert").otherwise("update").alias("op"),
+                           F.when(is_new, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs))).alias("changed")
+                           ).where("op = 'insert' OR size(changed) > 0")
+
+    records = changes(old, new, TYPED_RECORD_VALUES).select(
+        F.lit("record").alias("kind"), "now.id", F.lit(None).cast("string").alias("url"), "op", "changed", F.col("now").alias("record"))
+    in_order = F.array(*map(F.lit, LINK_VALUES))
+    links = (changes(old_links, new_links, LINK_VALUES).groupBy("now.movie_id", "now.url")
+             .agg(F.max("op").alias("op"), F.array_intersect(in_order, F.flatten(F.collect_set("changed"))).alias("changed"),
+                  F.min_by("now", "now.id").alias("link"))
+             .select(F.lit("link").alias("kind"), F.col("movie_id").alias("id"), "url", "op", "changed", "link"))
+    return records.unionByName(links, allowMissingColumns=True)
+
+
+def without_titles(notice: DataFrame, items: DataFrame, fetches: DataFrame, flat_records: DataFrame, flat_links: DataFrame,
+                   records: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
+    """The six tables without the titles whose addresses ``notice`` (href) lists.
+
+    A record goes if its href is listed, or if it has none but shares its id with a record
+    row whose href is.  Its links go with it."""
+    address = lambda name: F.coalesce(clean_url(name), F.lit(""))
+    listed = stored(notice.select(address("href").alias("_address")).where("_address != ''").distinct(), "notice")
+    count = listed.count()
+
+    def unlisted(df: DataFrame, name: str) -> DataFrame:
+        """Most rows pass a filter of fixed size; only those it can't tell are joined."""
+        marked = may_be_in(df.withColumn("_address", address(name)), listed, "_address", count, "_maybe")
+        rest = marked.where("_maybe").join(listed, "_address", "left_anti")
+        return marked.where("NOT _maybe").unionByName(rest.select(*marked.columns)).select(*df.columns)
+
+    rows = [df.select("id", address("href").alias("_address")) for df in (flat_records, records)]
+    ids = stored(rows[0].unionByName(rows[1]).join(listed, "_address", "left_semi").where("id != ''").select("id").distinct(), "notice-ids")
+
+    def kept(df: DataFrame) -> DataFrame:
+        bare = address("href") == ""
+        return unlisted(df.where(~bare), "href").unionByName(df.where(bare).join(ids, "id", "left_anti").select(*df.columns))
+
+    new_flat, new_records = stored(kept(flat_records), "kept-chunk-records"), stored(kept(records), "kept-records")
+    gone = flat_records.select("chunk", "seq").join(new_flat.select("chunk", "seq"), ["chunk", "seq"], "left_anti")
+    gone_ids = records.select("id").join(new_records.select("id"), "id", "left_anti").withColumnRenamed("id", "movie_id")
+    return {"work_items": unlisted(items, "href"), "page_fetches": unlisted(fetches, "url"), "chunk_records": new_flat,
+            "chunk_links": flat_links.join(gone, ["chunk", "seq"], "left_anti").select(*flat_links.columns),
+            "catalog_records": new_records, "catalog_links": links.join(gone_ids, "movie_id", "left_anti").select(*links.columns)}
+
+
 def cascade_delete(records: DataFrame, links: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Remove records whose id no manifest href maps to, with all their links.
 
@@ -218,6 +275,14 @@ def cascade_delete(records: DataFrame, links: DataFrame, items: DataFrame) -> tu
     return kept_records, kept_links, report
 
 
+def nested_links(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Each record with its links in one column ``links``, by ascending id; [] without any."""
+    link = F.struct(*[c for c in ("id", *LINK_VALUES, "url")])
+    own = links.groupBy(F.col("movie_id").alias("_owner")).agg(F.sort_array(F.collect_list(link)).alias("links"))
+    return records.join(own, records["id"] == own["_owner"], "left").select(
+        *[records[c] for c in records.columns], F.coalesce("links", F.array().cast(own.schema["links"].dataType)).alias("links"))
+
+
 # -- chunk numbering ----------------------------------------------------------------
 
 def chunk_start(chunk_records: DataFrame, size: int = CHUNK_SIZE) -> tuple[int, int]:

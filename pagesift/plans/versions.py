@@ -58,12 +58,19 @@ class Versions:
             raise ValueError(f"{self.path} already holds a published version")
         self.write(records, links)
 
-    def publish(self, merged_records: DataFrame, merged_links: DataFrame, run_ts: Column) -> DataFrame:
+    def feed(self) -> DataFrame:
+        """What the publish of the current version changed, if it was asked for a feed."""
+        return self.spark.read.parquet(f"{self.folder(self.current())}/feed")
+
+    def publish(self, merged_records: DataFrame, merged_links: DataFrame, run_ts: Column, with_feed: bool = False) -> DataFrame:
         """Upsert merged chunk rows into the current version, or into empty tables if
         there is none, and publish the result as the next one, in place of any
-        unfinished one; returns the report."""
+        unfinished one; returns the report.  ``with_feed`` adds the feed of single
+        changes, which readers see together with the version."""
         version = (self.current() or 0) + 1
         target = self.read() or [self.spark.createDataFrame([], schema) for schema in (T.PUBLISHED_RECORDS, T.PUBLISHED_LINKS)]
-        *_, report = publish(*target, merged_records, merged_links, self.folder(version), run_ts)
+        records, links, report = publish(*target, merged_records, merged_links, self.folder(version), run_ts)
+        if with_feed:
+            T.published_changes(target[0], records, target[1], links).write.mode("overwrite").parquet(f"{self.folder(version)}/feed")
         self._complete(version)
         return report
