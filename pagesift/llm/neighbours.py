@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 
 FILED = "vec_id long, vector array<double>, cell int, leaf int"
+ASKED = "query_id long, vector array<double>, cell int, part int, share int, leaves array<int>"
 CELL = 16  # neighbouring leaves that are searched by one task at once
 
 
@@ -112,16 +113,16 @@ def search_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFra
     return best(pd.concat(out), k)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 4, visit: float = 0.3, leaf_rows: int = 100,
-            sample_rows: int = 20000, part_rows: int = 8192, seed: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 4, reach: float = 4.5, leaf_rows: int = 50,
+            sample_rows: int = 20000, part_rows: int = 8192, part_queries: int = 50000, seed: int = 5) -> DataFrame:
     """query_id, rank, vec_id and score (cosine) of the ``k`` nearest vectors
     found for each row of ``vectors`` (vec_id, embedding) with ``is_query``.
 
     The forest is grown on at most ``sample_rows`` vectors, picked by a hash of
-    the id, and a query visits the share ``visit`` of all leaves.  Vectors that are
-    null, zero, of another length than most, or hold null or non-finite
-    components take no part.  Equal scores go to the smaller vec_id; rows with the
-    same vec_id count as one vector.  Crowded leaves are split over several tasks.
+    the id.  Of n vectors, a query is compared with about ``reach * n ** 0.8``, which keeps
+    the recall of random vectors alike at every size.  Vectors that are null, zero, of another length than most, or hold null or non-finite components take no part.  Equal scores go to the smaller vec_id; rows with the
+    same vec_id count as one vector.  Crowded leaves are split over several tasks, and so are
+    the queries that visit them.
     """
     spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -134,7 +135,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 4, vi
     size = int(sample["vector"].map(len).mode()[0])
     rows = rows.where(F.size("vector") == size)
     known = unit(np.stack(sample["vector"][sample["vector"].map(len) == size]))
-    depth = int(np.ceil(np.log2(max(1, min(rows.count() / leaf_rows, len(known) / 32)))))
+    total, queries = rows.agg(F.count("*"), F.count_if("asks")).first()
+    depth = int(np.ceil(np.log2(max(1, min(total / leaf_rows, len(known) / 32)))))
     forest = grow(known, trees, depth, seed)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,22 +150,30 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 4, vi
     # One row for each cell of the forest, whose size the sample bounds.
     sizes = filed.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts")).toPandas()
     parts = dict(zip(sizes["cell"], sizes["parts"]))
-    filed = filed.join(F.broadcast(spark.createDataFrame(sizes, "cell int, parts int")), "cell").select(
-        "vec_id", "vector", "cell", "leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"))
+    visits = max(1, round(min(1, reach * total ** -0.2 / trees) * trees * forest.leaves)) if total else 1
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = max(1, round(visit * trees * forest.leaves))
         for batch in batches:
             out = []
             for query_id, vector in zip(batch["vec_id"], batch["vector"]):
-                leaves = np.sort(forest.nearest_leaves(vector / np.linalg.norm(vector), count))
+                leaves = np.sort(forest.nearest_leaves(vector / np.linalg.norm(vector), visits))
                 cells, at = np.unique(leaves // CELL, return_index=True)
-                out += [(query_id, vector, cell, part, own) for cell, own in zip(cells, np.split(leaves, at[1:]))
-                        for part in range(parts.get(cell, 0))]
-            yield pd.DataFrame(out, columns=["query_id", "vector", "cell", "part", "leaves"])
-
-    asked = rows.where("asks").mapInPandas(ask, "query_id long, vector array<double>, cell int, part int, leaves array<int>")
-    found = (asked.groupBy("cell", "part").cogroup(filed.groupBy("cell", "part"))
+                out += [(query_id, vector, cell, part, query_id % shares.get(cell, 1), own)
+                        for cell, own in zip(cells, np.split(leaves, at[1:])) for part in range(parts.get(cell, 0))]
+            yield pd.DataFrame(out, columns=["query_id", "vector", "cell", "part", "share", "leaves"])
+
+    shares: dict[int, int] = {}  # over how many tasks the queries of a cell are spread, where one isn't enough
+    asked = rows.where("asks").mapInPandas(ask, ASKED)
+    if queries > part_queries:
+        crowds = asked.where("part = 0").groupBy("cell").count().toPandas()  # one row for each cell
+        shares = dict(zip(crowds["cell"], -(-crowds["count"] // part_queries)))
+        asked = rows.where("asks").mapInPandas(ask, ASKED)
+    sizes["shares"] = [int(shares.get(cell, 1)) for cell in sizes["cell"]]
+    filed = filed.join(F.broadcast(spark.createDataFrame(sizes, "cell int, parts int, shares int")), "cell").select(
+        "vec_id", "vector", "cell", "leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    place = ["cell", "part", "share"]
+    found = (asked.groupBy(*place).cogroup(filed.groupBy(*place))
              .applyInPandas(lambda q, v: search_cell(q, v, k), "query_id long, vec_id long, score double"))
     ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).groupBy("query_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k).alias("near"))
