@@ -10,6 +10,7 @@ one retrieved is checked by how many of its word shingles the window really hold
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,20 +20,67 @@ from pyspark.sql import functions as F
 
 from .words import FOLDED, U64, grams, mix, slices, split_words, whole
 
-#: Notices by which works name their license, with the license's SPDX name.
+#: Notices by which works name their license, with the license's SPDX name.  Each holds what
+#: tells its license from related ones in so many of its shingles that these don't match.
 NOTICES = [
+    ("AGPL-3.0", "terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License v. 2.0"),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("GPL-2.0", "terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-2.0", "terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License"),
+    ("GPL-2.0", "under the GNU General Public License, version 2."),
+    ("GPL-3.0", "terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", "terms of the GNU General Public License as published by the Free Software Foundation, version 3 of the License"),
+    ("GPL-3.0", "under the GNU General Public License, version 3."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-2.1", "terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License"),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."),
 ]
 
+#: A line such as "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception OR MIT".
+TAG = "SPDX-License-Identifier:"
+TAGGED = re.compile(TAG + r"[ \t]*([(A-Za-z0-9][\w.+()-]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)", re.ASCII)
+
+
+def tagged(text: str) -> Iterator[tuple[str, int]]:
+    """Each license that an SPDX line names, and the word where the line starts."""
+    for line in TAGGED.finditer(text) if TAG in text else ():
+        before = int(split_words(pa.array([text[:line.start()]]), FOLDED).first[-1])
+        for name in re.split(r"[ \t]+(?:AND|OR)[ \t]+", re.sub(r"[ \t]+WITH[ \t]+[\w.+-]+", "", line[1])):
+            if name.strip("()."):
+                yield name.strip("()."), before
+
 
 def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, text string")
@@ -105,13 +153,27 @@ class Templates:
             yield row_, name, *found
 
 
+def with_tags(found: Iterator[tuple[int, str, float, int]], texts: pa.Array) -> Iterator[tuple[int, str, float, int]]:
+    """The notices found, and the licenses that only SPDX lines name."""
+    seen = set()
+    for match in found:
+        seen.add(match[:2])
+        yield match
+    for row, text in enumerate(texts.to_pylist()):
+        for name, at in tagged(text or ""):
+            if (row, name) not in seen:
+                seen.add((row, name))
+                yield row, name, 1.0, at
+
+
 def licensed(docs: DataFrame, templates: DataFrame | None = None, shingle: int = 5, contained: float = 0.8,
              sure: float = 0.999, block_chars: int = 8 << 20) -> DataFrame:
     """doc_id, license, contained and first_word for each license of which ``docs``
     hold at least the share ``contained`` of a notice's word shingles.
 
     ``templates`` (license, text) are :data:`NOTICES` unless given; large sets are
-    searched in blocks of about ``block_chars`` characters.  ASCII case and
+    searched in blocks of about ``block_chars`` characters.  Licenses named in SPDX lines
+    are found as well, under the name given there.  ASCII case and
     punctuation don't count.  A notice with fewer than ``shingle`` words is never found; null
     and empty texts hold none.  A repeated row repeats its matches.
     """
@@ -126,7 +188,7 @@ def licensed(docs: DataFrame, templates: DataFrame | None = None, shingle: int =
         def run(batches: Iterator[pa.RecordBatch], known: Templates = known) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 ids = batch.column(0).to_pylist()
-                matches = [(ids[row], *rest) for row, *rest in known.matches(batch.column(1))]
+                matches = [(ids[row], *rest) for row, *rest in with_tags(known.matches(batch.column(1)), batch.column(1))]
                 if matches:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*matches), (pa.int64(), pa.string(), pa.float64(), pa.int64()))],

@@ -239,15 +239,33 @@ def test_nearest_vectors(spark):
         hits += len(set(np.argsort(-cosine)[:5]) & set(near["vec_id"])) if query != 10 else 5 * (near["vec_id"].tolist() == [11, 12, 13, 14, 15])
         assert np.allclose(cosine[near["vec_id"]], near["score"])
     assert got["query_id"].nunique() == 60 and hits >= 0.9 * 300
+    split = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 10, part_rows=500, part_queries=7)
+    assert sorted(map(tuple, split.collect())) == sorted(got.itertuples(index=False, name=None))
 
 
 def test_licenses(spark):
+    bsd = next(text for _, text in licenses.NOTICES if text.startswith("Redistribution"))
     rows = [(1, prose(30) + " Released under the MIT license! " + prose(30), None, 1), (2, "Licensed under CC BY-NC 4.0.", None, 1),
-            (3, prose(99), None, 1), (4, None, None, 1), (5, licenses.NOTICES[1][1].replace("without", "with no"), None, 1)]
+            (3, prose(99), None, 1), (4, None, None, 1), (5, bsd.replace("without", "with no"), None, 1)]
     got = licenses.licensed(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r["doc_id"], r["license"]) for r in got} == {(1, "MIT"), (2, "CC-BY-NC-4.0")}
 
 
+def test_each_notice_names_its_license_only(spark):
+    rows = [(k, f"{prose(40)} {text} {prose(40)}", None, 1) for k, (_, text) in enumerate(licenses.NOTICES)]
+    got = licenses.licensed(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["license"]) for r in got} == {(k, name) for k, (name, _) in enumerate(licenses.NOTICES)}
+    assert len(got) == len(rows) and all(r["contained"] == 1 and r["first_word"] == 40 for r in got)
+
+
+def test_license_lines(spark):
+    lines_ = ["SPDX-License-Identifier: MIT", "// SPDX-License-Identifier: (Apache-2.0 WITH LLVM-exception OR GPL-2.0-only) */", "SPDX-License-Identifier:",
+              "Released under the MIT License.\nSPDX-License-Identifier: MIT."]
+    rows = [(k, "a b c\n" + line, None, 1) for k, line in enumerate(lines_)]
+    got = [(r["doc_id"], r["license"], r["first_word"]) for r in licenses.licensed(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got) == [(0, "MIT", 3), (1, "Apache-2.0", 3), (1, "GPL-2.0-only", 3), (3, "MIT", 3)]
+
+
 def labelled(spark):
     """Texts of which every fourth is marked by words with one stem."""
     rows, labels = [], []
