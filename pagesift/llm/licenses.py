@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ TAGGED = re.compile(TAG + r"[ \t]*([(A-Za-z0-9][\w.+()-]*(?:[ \t]+(?:AND|OR|WITH
 
 def tagged(text: str) -> Iterator[tuple[str, int]]:
     """Each license that an SPDX line names, and the word where the line starts."""
-    for line in TAGGED.finditer(text) if TAG in text else ():
+    for line in TAGGED.finditer(text):
         before = int(split_words(pa.array([text[:line.start()]]), FOLDED).first[-1])
         for name in re.split(r"[ \t]+(?:AND|OR)[ \t]+", re.sub(r"[ \t]+WITH[ \t]+[\w.+-]+", "", line[1])):
             if name.strip("()."):
@@ -159,8 +160,8 @@ def with_tags(found: Iterator[tuple[int, str, float, int]], texts: pa.Array) ->
     for match in found:
         seen.add(match[:2])
         yield match
-    for row, text in enumerate(texts.to_pylist()):
-        for name, at in tagged(text or ""):
+    for row in np.flatnonzero(pc.match_substring(texts, TAG).fill_null(False).to_numpy(zero_copy_only=False)).tolist():
+        for name, at in tagged(texts[row].as_py()):
             if (row, name) not in seen:
                 seen.add((row, name))
                 yield row, name, 1.0, at
