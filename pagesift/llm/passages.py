@@ -82,15 +82,24 @@ def first_holders(words: np.ndarray, sizes: np.ndarray, docs: np.ndarray, window
     index = FMIndex(text, window)
     count = sizes - window + 1
     ends = np.repeat(starts + window - 1 - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(text), np.int64)
-    for back in range(window):  # the matches of all windows, one word longer each time
-        low, high = index.extend(text[ends - back], low, high)
+    found = np.repeat(docs, count)
+    # The matches of all windows, one word longer each time.  A window whose only match
+    # is itself is done: no other stretch holds it.
+    left = np.arange(len(ends))
+    low, high = index.before[text[ends]], index.before[text[ends] + 1]
+    for back in range(1, window):
+        several = high - low > 1
+        left, low, high = left[several], low[several], high[several]
+        low, high = index.extend(text[ends[left] - back], low, high)
+    if not len(left):
+        return found
     holders = np.repeat(docs, sizes + 1)[index.order]
     which, ranges = pd.factorize(low, sort=True)
     upto = np.zeros(len(ranges), np.int64)
     upto[which] = high
     edges = np.column_stack([ranges, upto]).ravel()
-    return np.minimum.reduceat(np.append(holders, holders[-1:]), edges)[::2][which]
+    found[left] = np.minimum.reduceat(np.append(holders, holders[-1:]), edges)[::2][which]
+    return found
 
 
 def filed(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,7 +204,7 @@ def search(rows: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
     return found[np.repeat(begin[which] - np.cumsum(count) + count, count) + np.arange(len(row))], row
 
 
-def repeats(docs: DataFrame, window: int = 13, crowded: int = 1000, bits: int = 26, shard_rows: int = 20000) -> DataFrame:
+def repeats(docs: DataFrame, window: int = 13, crowded: int = 20000, bits: int = 26, shard_rows: int = 20000) -> DataFrame:
     """doc_id and ``runs`` (first, count): where consecutive windows of ``docs``
     (doc_id, text) start whose words also stand in a text with a smaller doc_id."""
     shared, many, count = repeated_grams(docs, window, crowded, bits)
@@ -214,7 +223,7 @@ def repeats(docs: DataFrame, window: int = 13, crowded: int = 1000, bits: int =
     def holders(rows: pa.Table) -> pa.Table:
         return pa.table({"key": rows.column("key"), "same": rows.column("same"), "holder": search(rows, window)[0]})
 
-    # An n-gram that isn't crowded has few stretches: its shard takes them all.
+    # An n-gram that isn't crowded has no more stretches than a usual shard, which takes them all.
     few = (stretches(docs, window, shared, many, bits, crowded=False).select(shard, "doc_id", "first", "words")
            .groupBy("shard").applyInArrow(runs, "doc_id long, first long, count long"))
     # Of the windows of crowded ones, shards take one each, and the rest look it up.

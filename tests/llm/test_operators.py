@@ -73,6 +73,16 @@ def test_repeated_passages(docs, rows, crowded, monkeypatch):
     assert got == brute_passages(rows)
 
 
+def test_passages_of_one_text_are_not_searched_to_their_end(monkeypatch):
+    searched, extend = [], passages.FMIndex.extend
+    monkeypatch.setattr(passages.FMIndex, "extend", lambda index, words, *ranges: searched.append(len(words)) or extend(index, words, *ranges))
+    alone, shared = np.arange(500), np.arange(1000, 1020)
+    words = np.concatenate([alone, shared, shared, [7]])
+    held = passages.first_holders(words, np.array([500, 20, 21]), np.array([3, 9, 5]), 13)
+    assert held.tolist() == [3] * 488 + [5] * 17
+    assert max(searched) < 20
+
+
 def test_simhash_groups(docs, rows):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
