@@ -40,3 +40,12 @@ def test_empty_batch():
     got = list(_parse_batches(iter([batch]), False, ["page_id"]))[0]
     assert got.num_rows == 0
     assert got.column("elements").type == pa.list_(_ARROW_ELEMENT)
+
+
+def test_large_batches_are_parsed_a_few_bodies_at_a_time():
+    bodies = ["<p>x</p>" * 50_000, None, *["<p>y</p>" * 10_000] * 20]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(len(bodies)), pa.int64()), pa.array(bodies, pa.string())], names=["page_id", "html"])
+    out = list(_parse_batches(iter([batch]), False, ["page_id"]))
+    assert [k for b in out for k in b.column("page_id").to_pylist()] == list(range(len(bodies)))
+    assert max(len(pa.concat_arrays([b.column("elements")]).flatten()) for b in out) <= (1 << 20) // len("<p>y</p>")
