@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -17,8 +16,8 @@ from .test_extract_pages import FULL_HREF, FULL_PAGE, PROFILE, items
 SCHEMA = "page_id bigint, url string, html string"
 
 
-def _arrive(spark, folder, name, rows):
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
+def _arrive(spark, folder, name, rows, mode="overwrite"):
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode(mode).parquet(os.path.join(folder, name))
 
 
 def _run(spark, pages_dir, it, ledger, out):
@@ -47,9 +46,26 @@ def test_first_arrival_wins_and_restart_adds_nothing(spark, scratch):
     assert emitted_ids(spark, out).count() == 2
 
 
-def test_files_in_any_order_give_the_first_arrivals(spark, scratch):
+def test_files_in_any_order_give_the_first_arrivals(spark, scratch, monkeypatch):
+    monkeypatch.setattr(catalog._page_stream, "__defaults__", (1,))  # each file is a batch
     root = data_root("odd")
-    shutil.copytree(root, f"{scratch}/tables")
-    os.rename(f"{scratch}/tables/page_fetches.parquet", f"{scratch}/pages.parquet")
-    spark.read.parquet(f"{scratch}/pages.parquet").repartition(4, F.xxhash64("page_id", "html")).write.parquet(f"{scratch}/tables/page_fetches.parquet")
+    os.mkdir(f"{scratch}/tables")
+    for name in os.listdir(root):
+        if name != "page_fetches.parquet":
+            os.symlink(f"{root}/{name}", f"{scratch}/tables/{name}")
+    spark.read.parquet(f"{root}/page_fetches.parquet").repartition(4, F.xxhash64("page_id", "html")).write.parquet(f"{scratch}/tables/page_fetches.parquet")
     assert rows_of(catalog.page_stream_ingest(spark, f"{scratch}/tables")) == rows_of(catalog.page_stream_ingest(spark, root))
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    for k in range(3):
+        _arrive(spark, scratch, "page_fetches.parquet", [(k, f"https://catalog.example.com/{k}.html", "<p>x</p>")], "append")
+
+    def batches(*size):
+        found, checkpoint = [], f"{scratch}/checkpoint{len(size)}"
+        stream = catalog._page_stream(spark, scratch, *size).writeStream.option("checkpointLocation", checkpoint)
+        stream.foreachBatch(lambda batch, number: found.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+        return found
+
+    assert batches() == [3]
+    assert batches(1) == [1, 1, 1]
