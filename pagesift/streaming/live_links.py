@@ -4,8 +4,8 @@ Each micro-batch keeps the newest body of each page among its rows, extracts tha
 body's links and writes them as the page's state: one row per page, under the number
 of the batch.  A page's links are those of its newest state, so late bodies lose by
 themselves, a body without links clears its page, and a batch never reads what
-earlier ones wrote.  Every so many batches the states are merged, which keeps reading
-cheap.  A batch counts once it is entered in the list of complete ones; a repeated
+earlier ones wrote.  From time to time the states are merged, which keeps reading cheap,
+but ever more rarely, so that merging takes no more than its share of all the work.  A batch counts once it is entered in the list of complete ones; a repeated
 batch replaces its own files.
 """
 
@@ -57,13 +57,17 @@ class LiveLinks:
         newest = F.max_by(F.struct("page_id", "fetched_at", "links"), F.struct("fetched_at", "page_id"))
         return states.groupBy("url").agg(newest.alias("s")).select("url", "s.*")
 
+    def _merge_due(self, batch: int, merged: int) -> bool:
+        """Whether as many batches came since the last merge as went into it, and enough to be worth it."""
+        return batch - merged >= max(self.merge_every, merged)
+
     def add(self, pages: DataFrame, batch: int, profile: Profile) -> None:
         """Take in the pages of one batch; the same batch again changes nothing."""
         last, merged = self._complete()
         if batch <= last:
             return
         page_states(pages, profile).write.mode("overwrite").parquet(f"{self.path}/batches/{batch}")
-        if batch - merged >= self.merge_every:
+        if self._merge_due(batch, merged):
             self._states(merged, batch).write.mode("overwrite").parquet(f"{self.path}/merged/{batch}")
             merged = batch
         self.spark.createDataFrame([(batch, merged)], "batch long, merged long").coalesce(1).write.mode("append").json(f"{self.path}/complete")

@@ -106,3 +106,11 @@ def test_history_of_random_snapshots(spark):
 def test_snapshots_add_up_to_links(spark):
     root = data_root("odd")
     assert catalog.link_history(spark, root).agg(F.sum("snapshots")).first()[0] == catalog.extract_links(spark, root).count()
+
+
+def test_merges_become_rarer_as_batches_add_up():
+    live, merges = LiveLinks(None, ""), [-1]
+    for batch in range(10_000):
+        if live._merge_due(batch, merges[-1]):
+            merges.append(batch)
+    assert len(merges) < 15
