@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagesift.operators import records as R
 from pagesift.operators import tables as T
-from pagesift.plans.runs import ChunkStore, detail_ingest, extraction_run, publish, resume_until_complete
+from pagesift.plans.runs import ChunkStore, budgeted_runs, detail_ingest, extraction_run, publish, resume_until_complete
 from pagesift.session import table
 from pagesift.sources.chunks import export_csv_chunks, read_csv_chunks, read_manifest, scan_csv_chunks, validate_manifest
 
@@ -80,6 +80,32 @@ def test_budgeted_runs_equal_one_run(spark, scratch):
     assert a == b
 
 
+def test_small_runs_read_the_pages_together(spark, scratch, monkeypatch):
+    it, f = _inputs(spark)
+    reads, records_for = [], R.records_for
+    monkeypatch.setattr(R, "records_for", lambda *args: reads.append(1) or records_for(*args))
+    store = ChunkStore(spark, os.path.join(scratch, "store"))
+    report = resume_until_complete(store, it, f, PROFILE, ts(), budget=1).orderBy("run_no").collect()
+    assert [tuple(r) for r in report] == [(1, 1, 1, 0), (2, 1, 0, 1), (3, 1, 1, 0)]  # x is listed twice and done by then
+    assert len(reads) == 1
+    assert store.committed_runs() == [1, 2, 3]
+
+
+def test_runs_leave_out_what_earlier_ones_handle(spark):
+    ids = [f"p{k * k % 67 % 40}" for k in range(120)]
+    expected, rest = [], list(enumerate(ids))
+    while rest:
+        expected.append(rest[:7])
+        done = {i for _, i in rest[:7]}
+        rest = [x for x in rest[7:] if x[1] not in done]
+    pending = spark.createDataFrame(list(enumerate(ids)), "item_pos long, id string")
+    for most, tries in ((100, 10), (2, 10), (100, 1)):
+        rows = sorted(tuple(r) for r in budgeted_runs(pending, 7, most, tries).select("run", "item_pos", "id").collect())
+        runs = rows[-1][0] + 1
+        assert rows == [(k, *x) for k, run in enumerate(expected[:runs]) for x in run]
+        assert runs == len(expected) if most == 100 and tries == 10 else 1 <= runs <= most
+
+
 def test_ids_with_line_breaks_reach_the_ledger(spark, scratch):
     # made-up manifest whose hrefs end in a line break, so their ids hold one
     hrefs = ["https://catalog.example.com/y.html\n", "https://catalog.example.com/z/\n",
