@@ -3,9 +3,11 @@ NULL arrays, and the element column equals the per-page parse."""
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
 import pyarrow as pa
 
-from pagesift.operators.html import _ARROW_ELEMENT, _parse_batches, parse_html
+from pagesift.operators.html import _ARROW_ELEMENT, _PageTree, _parse_batches, parse_html, spread_if_small
 
 BODIES = [
     '<div class="a b"><p>one<br>two</p><a href="/x" id=k>link</a></div>tail',
@@ -49,3 +51,28 @@ def test_large_batches_are_parsed_a_few_bodies_at_a_time():
     out = list(_parse_batches(iter([batch]), False, ["page_id"]))
     assert [k for b in out for k in b.column("page_id").to_pylist()] == list(range(len(bodies)))
     assert max(len(pa.concat_arrays([b.column("elements")]).flatten()) for b in out) <= (1 << 20) // len("<p>y</p>")
+
+
+class _LongWay(_PageTree):
+    updatepos, parse_starttag, parse_endtag = HTMLParser.updatepos, HTMLParser.parse_starttag, HTMLParser.parse_endtag
+
+
+def test_plain_tags_are_read_as_html_parser_reads_them(monkeypatch):
+    odd = ["<p id=\"a\" id=\"b\" data-x=\"\">1</p>", "<a href=\"?a=1&amp;b\" title=\"x > y\">2</a >", "<B Class='k'>3</B>", "<i hidden>4</i/>",
+           "<title>5 <b>no</b></title>", "<script>if (a <b) \"</p>\"</script>6", "<style><p class=\"x\"></style>", "<br/><img src=\"i\"/>7",
+           "<p  id=\"a\"  class=\"b\" >8", "<a href=\"x\"id=\"y\">9</a>", "</nope>10</p", "<p id=\"cut off"]
+    for body in [*odd, "".join(odd), "".join(reversed(odd)), *filter(None, BODIES)]:
+        trees = _PageTree(True), _LongWay(True)
+        for tree in trees:
+            tree.feed(body)
+            tree.finish()
+        assert trees[0].nodes == trees[1].nodes and trees[0].element_tuples() == trees[1].element_tuples()
+    slow = []
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: slow.append(i))
+    assert len(parse_html("<div class=\"a b\"><p>1</p><a href=\"/x\">2</a></div>" * 9)[1]) == 27
+    assert not slow
+
+
+def test_small_tables_are_parsed_in_several_tasks_a_core(spark):
+    pages = spark.range(100).coalesce(1)
+    assert spread_if_small(pages, pages).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
