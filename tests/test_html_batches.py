@@ -73,6 +73,18 @@ def test_plain_tags_are_read_as_html_parser_reads_them(monkeypatch):
     assert not slow
 
 
+def test_plain_tags_and_their_text_are_read_in_one_go(monkeypatch):
+    page = '<div class="a b"><p>1 &amp; 2<br>3</p> <a href="/x">4 &lt</a>5</div>' * 9
+    expected = _LongWay(True)
+    expected.feed(page)
+    expected.finish()
+    turns, one_turn = [], _PageTree.parse_starttag
+    monkeypatch.setattr(_PageTree, "parse_starttag", lambda self, i: turns.append(i) or one_turn(self, i))
+    nodes, elements = parse_html(page, True)
+    assert turns == [0]
+    assert nodes == expected.nodes and elements == expected.rows()
+
+
 def test_small_tables_are_parsed_in_several_tasks_a_core(spark):
     pages = spark.range(100).coalesce(1)
     assert spread_if_small(pages, pages).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
